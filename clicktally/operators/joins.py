@@ -1,0 +1,20 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str, max_rows: int) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when it has at most ``max_rows`` rows.
+
+    Above the bound the join is left to the planner (a shuffle join, with
+    adaptive execution splitting skewed keys), so nothing unbounded is ever
+    shipped to every executor.
+    """
+    if small.count() <= max_rows:
+        small = F.broadcast(small)
+    return big.join(small, list(on), how)
