@@ -51,7 +51,10 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         .when(F.col("_status").isNull(), F.lit(L.BAD_STATUS))
         .when(F.col("_category").isNull(), F.lit(L.BAD_CATEGORY))
     )
-    parts = parts.withColumn("reason", reason)
+    # The reason is tied to the task (spark_partition_id is never negative), which
+    # makes it nondeterministic to the optimizer: filters on it stay above the
+    # parse instead of being pushed below it with every check copied into them.
+    parts = parts.withColumn("reason", F.when(F.spark_partition_id() >= 0, reason))
     ok = F.col("reason").isNull()
 
     def accepted(value: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from clicktally.operators import clicks as K
 from clicktally.operators import counters as C
+from clicktally.operators.layout import spread
 from clicktally.operators.parse import RECORD_ID, accepted_clicks, classify_lines, decode_records, rejected_lines
 from clicktally.plans import jobs, store
 from clicktally.session import run_folder
@@ -29,7 +30,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def log_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_messages(spark, f"{folder}/log_records.parquet")
+    """Recorded messages, spread over all cores for parsing."""
+    return spread(read_messages(spark, f"{folder}/log_records.parquet"))
 
 
 def recorded_topics(spark: SparkSession, folder: str, topics) -> DataFrame:
@@ -45,7 +47,7 @@ def topic_clicks(spark: SparkSession, folder: str, extra: tuple[str, ...] = ())
 
 def archive_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted clicks of the archived log lines."""
-    lines = table(spark, folder, "log_archive_lines").select("file_name", "line_no", F.col("value").alias("line"))
+    lines = spread(table(spark, folder, "log_archive_lines")).select("file_name", "line_no", F.col("value").alias("line"))
     return accepted_clicks(classify_lines(lines), ("file_name", "line_no"))
 
 
@@ -188,7 +190,7 @@ def cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def click_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
     """Count all archived log lines into a fresh counter store as one batch."""
     root = run_folder(spark, "click-backfill")
-    lines = table(spark, folder, "log_archive_lines")
+    lines = spread(table(spark, folder, "log_archive_lines"))
     return jobs.click_backfill(spark, lines, f"{root}/store", "backfill-archive", 0)
 
 
