@@ -30,45 +30,47 @@ def classify_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
     Checks run in order: at least five fields, event time, request with a URL,
     integer status, and for ``www`` URLs an integer category. A line that
-    fails a check gets that check's reason and null click columns.
+    fails a check gets that check's reason and null click columns. Each step
+    is its own projection, so every piece is computed once per line.
     """
     text = F.col(line)
-    parts = lines.withColumn("_f", L.split_fields(text))
-    parts = parts.withColumn("_time", L.field(F.col("_f"), 2)).withColumn(
-        "_request", L.request_body(L.field(F.col("_f"), 3))
+    fields = lines.select("*", L.split_fields(text).alias("_f"))
+    f = F.col("_f")
+    pieces = fields.select(
+        "*",
+        L.field(f, 2).alias("_time"),
+        L.request_body(L.field(f, 3)).alias("_request"),
+        L.to_int32(L.field(f, 5)).alias("_status"),
     )
-    parts = parts.withColumn("_url", L.request_url(F.col("_request"))).withColumn(
-        "_status", L.to_int32(L.field(F.col("_f"), 5))
-    )
-    category = F.when(L.is_category_url(F.col("_url")), L.to_int32(L.category_segment(F.col("_url")))).otherwise(
-        F.lit(0)
-    )
-    parts = parts.withColumn("_category", category)
+    pieces = pieces.select("*", L.request_url(F.col("_request")).alias("_url"))
+    url = F.col("_url")
+    category = F.when(L.is_category_url(url), L.to_int32(L.category_segment(url))).otherwise(F.lit(0))
     reason = (
-        F.when(text.isNull() | (F.size(F.col("_f")) < L.FIELD_COUNT), F.lit(L.TOO_FEW_FIELDS))
+        F.when(text.isNull() | (F.size(f) < L.FIELD_COUNT), F.lit(L.TOO_FEW_FIELDS))
         .when(~L.is_event_time(F.col("_time")), F.lit(L.BAD_TIME))
         .when(~L.has_url(F.col("_request")), F.lit(L.BAD_REQUEST))
         .when(F.col("_status").isNull(), F.lit(L.BAD_STATUS))
         .when(F.col("_category").isNull(), F.lit(L.BAD_CATEGORY))
     )
+    pieces = pieces.select("*", category.alias("_category"))
     # The reason is tied to the task (spark_partition_id is never negative), which
     # makes it nondeterministic to the optimizer: filters on it stay above the
     # parse instead of being pushed below it with every check copied into them.
-    parts = parts.withColumn("reason", F.when(F.spark_partition_id() >= 0, reason))
+    pieces = pieces.select("*", F.when(F.spark_partition_id() >= 0, reason).alias("reason"))
     ok = F.col("reason").isNull()
 
     def accepted(value: Column) -> Column:
         return F.when(ok, value)
 
-    return parts.select(
-        *[c for c in lines.columns],
+    return pieces.select(
+        *lines.columns,
         "reason",
-        accepted(L.field(F.col("_f"), 1)).alias("ip"),
+        accepted(L.field(f, 1)).alias("ip"),
         accepted(F.col("_time")).alias("event_time"),
         accepted(L.event_day(F.col("_time"))).alias("day"),
-        accepted(F.col("_url")).alias("url"),
+        accepted(url).alias("url"),
         accepted(F.col("_category")).alias("category_id"),
-        accepted(L.field(F.col("_f"), 4)).alias("referrer"),
+        accepted(L.field(f, 4)).alias("referrer"),
         accepted(F.col("_status")).alias("status"),
     )
 
