@@ -75,7 +75,10 @@ def referred_click_share(clicks: DataFrame) -> DataFrame:
 
 
 def referred_share_from_counters(category_totals: DataFrame, channel_totals: DataFrame) -> DataFrame:
-    """The same report over two stored counters: channel totals summed per key, then joined."""
+    """The same report over two stored counters: channel totals summed per key, then joined.
+
+    A key whose category total is 0 (corrections can cancel out) has a null share.
+    """
     referred = channel_totals.groupBy(*CATEGORY_KEY).agg(F.sum("click_count").alias("referred_clicks"))
     joined = category_totals.join(referred, list(CATEGORY_KEY), "left")
     return joined.select(
@@ -83,7 +86,10 @@ def referred_share_from_counters(category_totals: DataFrame, channel_totals: Dat
         "category_id",
         F.col("click_count").alias("total_clicks"),
         F.coalesce(F.col("referred_clicks"), F.lit(0)).cast("bigint").alias("referred_clicks"),
-    ).withColumn("share", F.col("referred_clicks").cast("double") / F.col("total_clicks"))
+    ).withColumn(
+        "share",
+        F.when(F.col("total_clicks") != 0, F.col("referred_clicks").cast("double") / F.col("total_clicks")),
+    )
 
 
 def late_click_counts(clicks: DataFrame, arrival: str = "timestamp") -> DataFrame:

@@ -145,6 +145,17 @@ def channel_count_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return C.lookup_increments(requests, table(spark, folder, "channel_increments"), C.CHANNEL_KEY)
 
 
+def counter_referred_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Referred-click share per day and category read from the two stored counters.
+
+    Unlike ``referred_click_share`` (one pass over raw lines), this joins the
+    durable totals, so it also covers increments from backfills and outside
+    writers; partial or corrective increments can push the share outside 0..1,
+    which is what ``counter_consistency_audit`` flags.
+    """
+    return K.referred_share_from_counters(accumulate_category_counts(spark, folder), accumulate_channel_counts(spark, folder))
+
+
 def counter_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return C.consistency_audit(accumulate_category_counts(spark, folder), accumulate_channel_counts(spark, folder))
 

@@ -159,6 +159,13 @@ FROM ks LEFT JOIN cat ON ks.day = cat.day AND ks.category_id = cat.category_id
 WHERE coalesce(ch.s, 0) > coalesce(cat.click_count, 0)"""
 
 
+COUNTER_REFERRED_SHARE_SQL = f"""WITH cat AS ({ACCUMULATED_CATEGORY}),
+ch AS (SELECT day, category_id, sum(click_count) AS s FROM ({ACCUMULATED_CHANNEL}) GROUP BY day, category_id)
+SELECT cat.day, cat.category_id, cat.click_count AS total_clicks, coalesce(ch.s, 0)::BIGINT AS referred_clicks,
+       CASE WHEN cat.click_count <> 0 THEN coalesce(ch.s, 0)::DOUBLE / cat.click_count END AS share
+FROM cat LEFT JOIN ch ON cat.day = ch.day AND cat.category_id = ch.category_id"""
+
+
 def _combined(key: str, counts, accumulated: str) -> str:
     topic = _parsed(_TOPIC_SOURCE, _TOPIC_IDS, "t_")
     archive = _parsed(_ARCHIVE_SOURCE, "file_name, line_no", "a_")
@@ -206,6 +213,7 @@ REFERENCE_SQL: dict[str, str] = {
     "category_count_lookup": CATEGORY_LOOKUP_SQL,
     "channel_count_lookup": CHANNEL_LOOKUP_SQL,
     "counter_consistency_audit": COUNTER_AUDIT_SQL,
+    "counter_referred_share": COUNTER_REFERRED_SHARE_SQL,
     "combined_category_totals": COMBINED_CATEGORY_SQL,
     "combined_channel_totals": COMBINED_CHANNEL_SQL,
     "cell_upsert": MERGED_CELLS_SQL,

@@ -27,6 +27,7 @@ QUERIES = {
     "category_count_lookup": Q.category_count_lookup,
     "channel_count_lookup": Q.channel_count_lookup,
     "counter_consistency_audit": Q.counter_consistency_audit,
+    "counter_referred_share": Q.counter_referred_share,
     "compact_category_counts": Q.compact_category_counts,
     "compact_channel_counts": Q.compact_channel_counts,
     "combined_category_totals": Q.combined_category_totals,
