@@ -39,10 +39,9 @@ def recorded_topics(spark: SparkSession, folder: str, topics) -> DataFrame:
     return subscribe_log_topics(spark, topics, path=folder, options={"pathGlobFilter": "log_records.parquet"})
 
 
-def topic_clicks(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def topic_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted clicks of the recorded log topics (category 0 included)."""
-    keep = (*RECORD_ID, *extra)
-    return accepted_clicks(classify_lines(decode_records(log_records(spark, folder), keep)), keep, extra=())
+    return accepted_clicks(classify_lines(decode_records(log_records(spark, folder))))
 
 
 def archive_clicks(spark: SparkSession, folder: str) -> DataFrame:
