@@ -109,3 +109,27 @@ def test_empty_store_reads_as_empty(spark, scratch):
     store = S.CounterStore(spark, scratch)
     assert store.totals("category").count() == 0
     assert store.totals("channel").count() == 0
+
+
+def test_store_lookup_prunes_snapshot_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    store = S.CounterStore(spark, scratch)
+    counts = spark.createDataFrame(
+        [("category", f"202606{d:02d}", None, c, d * 10 + c) for d in range(1, 11) for c in range(1, 4)],
+        "counter string, day string, channel string, category_id int, click_count long",
+    )
+    rejects = spark.createDataFrame([], "value string, reason string")
+    store.write_batch("w", 0, counts, rejects)
+    store.compact("category")
+    store.write_batch("w", 1, counts.where(F.col("day") == "20260603"), rejects)
+    requests = spark.createDataFrame(
+        [(1, "20260603", 2), (2, "20260603", 2), (3, "20260604", 9), (4, None, 2)],
+        "request_id long, day string, category_id int",
+    )
+    found = store.lookup(requests, "category")
+    assert {r.request_id: r.click_count for r in found.collect()} == {1: 64, 2: 64, 3: 0, 4: 0}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    snapshot_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "/snapshots/" in line]
+    # the snapshot scan carries a partition filter on the requested days
+    assert snapshot_scans and all(" IN " in line.split("PartitionFilters:")[1] for line in snapshot_scans)
