@@ -63,3 +63,14 @@ def test_stream_and_batch_agree_and_channel_sums_stay_below_category(spark, data
     rejected = sum(r.rejected_lines for r in Q.reject_reason_counts(spark, tables).collect())
     parsed = Q.structure_access_log(spark, tables).count()
     assert rejected + parsed == Q.log_records(spark, tables).count()
+
+
+@pytest.mark.parametrize("name", ["late_click_counts", "click_event_epoch_millis", "daily_category_clicks"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_dir, name):
+    tables = os.path.join(data_dir, "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(QUERIES[name](spark, tables), tables, REFERENCE_SQL[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
