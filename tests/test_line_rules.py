@@ -7,6 +7,7 @@ from clicktally.functions import logline as L
 from clicktally.operators.clicks import attribute_channel
 from clicktally.operators.parse import accepted_clicks, classify_lines, fail_on_reject
 
+# made up for the test: one access-log line, varied one field at a time below
 BASE = ["10.0.0.1", "2018-05-27 10:49:00", "GET www/2 HTTP/1.1", "https://a.example/s?q=x", "200"]
 FIELD = {"ip": 0, "time": 1, "request": 2, "referrer": 3, "status": 4}
 
