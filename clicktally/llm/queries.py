@@ -14,6 +14,7 @@ from clicktally.llm.packing import packed_pieces
 from clicktally.llm.storage import share_package
 from clicktally.llm.token_counts import token_counts
 from clicktally.llm.vector_search import nearest_vectors, whole_vectors
+from clicktally.llm.web_archive import archive_report
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = whole_vectors(_table(spark, folder, "embeddings"))
     return nearest_vectors(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back through the index, and list the records."""
+    return archive_report(_table(spark, folder, "pages"))

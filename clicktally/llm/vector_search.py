@@ -47,9 +47,9 @@ def _pack(rows: DataFrame, size: int, pivots: dict[int, np.ndarray]) -> tuple[Da
     shared = SparkSession.getActiveSession().sparkContext.broadcast(pivots)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches), schema=pa.schema([("vec_id", pa.int64()), ("vector", pa.list_(pa.float64()))])) if (batches := list(batches)) else None
-        block, out = TaskContext.get().partitionId(), []
-        if table is not None and len(table):
+        held, block, out = [batch for batch in batches if batch.num_rows], TaskContext.get().partitionId(), []
+        if held:
+            table = pa.Table.from_batches(held)
             ids, vectors = table["vec_id"].to_numpy(), table["vector"].combine_chunks()
             widths = np.diff(vectors.offsets.to_numpy())
             starts, values = vectors.offsets.to_numpy()[:-1], vectors.values.to_numpy()
