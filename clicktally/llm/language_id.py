@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from clicktally.llm.arrays import row_blocks, utf8
 
 UNKNOWN = "und"
 UNITS = 12
+#: Texts that fit no language better than this are taken for noise.
+MIN_SCORE = 0.35
 WINDOW_BYTES = 64
 WINDOWS_AT_ONCE = 1024
 #: The training sample: for each language at most so many texts, a stretch of at most so many characters of each.
@@ -179,19 +182,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            data, starts = utf8(batch.column(1))
-            pooled = np.zeros((batch.num_rows, max(1, len(model.languages))))
-            for first, last in row_blocks(starts) if model.languages else ():
-                pooled[first:last] = model.pooled(data[starts[first] : starts[last]], starts[first : last + 1] - starts[first])
-            best, known = pooled.argmax(axis=1), np.diff(starts) > 0
-            names = [model.languages[i] if k and model.languages else UNKNOWN for i, k in zip(best, known, strict=True)]
-            scores = np.where(known, np.clip(pooled.max(axis=1), 0, 1), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], names=["doc_id", "lang_pred", "score"])
-
-    lettered = F.when(F.col("text").rlike(r"\p{L}"), F.col("text"))
-    return docs.select(F.col("doc_id").cast("long"), lettered.alias("text")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_predict(shared.value, batch.column(1))], names=["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long"), _lettered()).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+
+
+def _lettered() -> Column:
+    return F.when(F.col("text").rlike(r"\p{L}"), F.col("text")).alias("text")
+
+
+def _predict(model: LanguageModel, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+    data, starts = utf8(texts)
+    pooled = np.zeros((len(texts), max(1, len(model.languages))))
+    for first, last in row_blocks(starts) if model.languages else ():
+        pooled[first:last] = model.pooled(data[starts[first] : starts[last]], starts[first : last + 1] - starts[first])
+    known = (np.diff(starts) > 0) & bool(model.languages)
+    names = [model.languages[i] if k else UNKNOWN for i, k in zip(pooled.argmax(axis=1), known, strict=True)]
+    return pa.array(names, pa.string()), pa.array(np.where(known, np.clip(pooled.max(axis=1), 0, 1), 0.0))
+
+
+def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents whose language is clear: not those without letters, nor those whose best language scores less than ``min_score``.
+
+    A missing ``lang`` is filled with the prediction; all else stays as it is.
+    """
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = batch.schema.get_field_index("lang")
+            names, scores = _predict(shared.value, batch.column("text"))
+            batch = batch.set_column(lang, "lang", pc.coalesce(batch.column(lang), names))
+            yield batch.filter(pc.greater_equal(scores, min_score))
+
+    return docs.filter(F.col("text").rlike(r"\p{L}")).mapInArrow(keep, docs.schema)
 
 
 def held_out() -> Column:

@@ -11,6 +11,7 @@ from clicktally.llm.mixing import words_taken
 from clicktally.llm.near_duplicates import near_duplicate_report
 from clicktally.llm.order_minhash import fingerprint_report
 from clicktally.llm.packing import packed_pieces
+from clicktally.llm.repeated_text import repeated_text_report
 from clicktally.llm.storage import share_package
 from clicktally.llm.token_counts import token_counts
 from clicktally.llm.vector_search import nearest_vectors, whole_vectors
@@ -65,3 +66,8 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives, read them back through the index, and list the records."""
     return archive_report(_table(spark, folder, "pages"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when passages of 400 bytes or more that occur more than once are removed."""
+    return repeated_text_report(_table(spark, folder, "documents"))
