@@ -16,6 +16,10 @@ from clicktally.llm.packing import packed_pieces
 from clicktally.llm.storage import share_package, stored
 
 
+#: Large enough to leave most documents whole.
+MIX_BLOCK_WORDS = 512
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those that fit no language."""
     share_package(spark)
@@ -36,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take as much text from each source as its weight asks for."""
-    return mixed_documents(docs)
+    return mixed_documents(docs, block_words=MIX_BLOCK_WORDS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
