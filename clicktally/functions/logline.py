@@ -110,7 +110,9 @@ def epoch_millis(event_time: Column, zone: str) -> Column:
     that occurs twice takes the earlier instant.
     """
     stamp = F.try_to_timestamp(F.concat(event_time, F.lit(" " + zone)), F.lit(TIME_FORMAT + " VV"))
-    return F.unix_millis(stamp)
+    # Accepted lines have real calendar times, so only an unknown zone can leave one unread.
+    unread = event_time.isNotNull() & stamp.isNull()
+    return F.when(unread, F.raise_error(F.lit(f"unknown time zone: {zone}")).cast("bigint")).otherwise(F.unix_millis(stamp))
 
 
 def day_to_date(day: Column) -> Column:

@@ -14,22 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.operators.joins import join_small
-
 CATEGORY_KEY = ("day", "category_id")
 CHANNEL_KEY = ("day", "channel", "category_id")
 BATCH_ID = ("writer_id", "batch_id")
 
-# A batch table (one row per writer and batch) is broadcast only up to this many rows.
-MAX_BROADCAST_BATCHES = 2_000_000
-# Distinct requested keys are broadcast only up to this many rows.
-MAX_BROADCAST_KEYS = 1_000_000
-
 
 def latest_attempts(increments: DataFrame) -> DataFrame:
     """Only the rows of each batch's highest attempt; lower attempts are dropped whole."""
     winners = increments.groupBy(*BATCH_ID).agg(F.max("attempt").alias("attempt"))
-    return join_small(increments, winners, [*BATCH_ID, "attempt"], "left_semi", MAX_BROADCAST_BATCHES)
+    return increments.join(winners, [*BATCH_ID, "attempt"], "left_semi")
 
 
 def sum_by_key(increments: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -62,7 +55,7 @@ def lookup_increments(requests: DataFrame, increments: DataFrame, key: Sequence[
     aggregation touches only keys somebody asked for.
     """
     wanted = requests.select(*key).dropna().dropDuplicates()
-    narrowed = join_small(latest_attempts(increments), wanted, key, "left_semi", MAX_BROADCAST_KEYS)
+    narrowed = latest_attempts(increments).join(wanted, list(key), "left_semi")
     return lookup(requests, sum_by_key(narrowed, key), key)
 
 

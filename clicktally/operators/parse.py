@@ -93,18 +93,3 @@ def accepted_clicks(classified: DataFrame, keep: Sequence[str] = RECORD_ID, extr
 def rejected_lines(classified: DataFrame, keep: Sequence[str] = RECORD_ID, line: str = "line") -> DataFrame:
     """The quarantine table: each rejected line as text, with its reason."""
     return classified.where(F.col("reason").isNotNull()).select(*keep, F.col(line).alias("value"), "reason")
-
-
-def structure_access_log(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
-    """Message rows to the typed click table keyed by topic, partition and offset."""
-    classified = classify_lines(decode_records(records))
-    if on_error == "fail":
-        classified = fail_on_reject(classified)
-    elif on_error != "quarantine":
-        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
-    return accepted_clicks(classified)
-
-
-def access_log_rejects(records: DataFrame) -> DataFrame:
-    """Every message whose line fails parsing, with the first failing check."""
-    return rejected_lines(classify_lines(decode_records(records)))

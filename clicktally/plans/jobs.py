@@ -8,17 +8,25 @@ from pyspark.sql import functions as F
 from clicktally.operators.cells import CELL_COLUMNS, invalid_writes, upsert_cells
 from clicktally.operators.parse import (
     CLICK_COLUMNS,
+    ON_ERROR_MODES,
     RECORD_ID,
     classify_lines,
     decode_records,
     fail_on_reject,
+    rejected_lines,
 )
 from clicktally.plans.store import CounterStore
+from clicktally.session import run_folder
 from clicktally.streaming.click_stream import FILE_LINE_ID, count_lines, counter_totals
 
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 REJECTED = "rejected"
+#: A log without messages leaves no file to take the columns from.
+STRUCTURED_SCHEMA = (
+    "topic string, partition int, offset bigint, ip string, day string, url string, category_id int, "
+    "referrer string, status int, value string, reason string, outcome string"
+)
 
 
 def write_structured_log(records: DataFrame, path: str, on_error: str = "quarantine") -> None:
@@ -28,6 +36,8 @@ def write_structured_log(records: DataFrame, path: str, on_error: str = "quarant
     table) or ``outcome=rejected`` (the line and its reason), so the input is
     never read twice nor held in memory.
     """
+    if on_error not in ON_ERROR_MODES:
+        raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
     classified = classify_lines(decode_records(records, RECORD_ID))
     if on_error == "fail":
         classified = fail_on_reject(classified)
@@ -42,15 +52,21 @@ def write_structured_log(records: DataFrame, path: str, on_error: str = "quarant
     rows.write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
 
 
+def write_rejects(records: DataFrame, path: str) -> None:
+    """Write only the quarantine table of ``write_structured_log``, for ``read_rejects``."""
+    rejects = rejected_lines(classify_lines(decode_records(records, RECORD_ID)))
+    rejects.withColumn(OUTCOME, F.lit(REJECTED)).write.mode("errorifexists").partitionBy(OUTCOME).parquet(path)
+
+
 def read_clicks(spark: SparkSession, path: str) -> DataFrame:
     """The typed click table written by ``write_structured_log``."""
-    table = spark.read.parquet(path).where(F.col(OUTCOME) == ACCEPTED)
+    table = spark.read.schema(STRUCTURED_SCHEMA).parquet(path).where(F.col(OUTCOME) == ACCEPTED)
     return table.select(*RECORD_ID, *CLICK_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine table written by ``write_structured_log``."""
-    table = spark.read.parquet(path).where(F.col(OUTCOME) == REJECTED)
+    table = spark.read.schema(STRUCTURED_SCHEMA).parquet(path).where(F.col(OUTCOME) == REJECTED)
     return table.select(*RECORD_ID, "value", "reason")
 
 
@@ -68,9 +84,14 @@ def click_backfill(
     the same batch again replaces its earlier output, while other writers'
     increments are kept and added to. Returns the store's totals.
     """
-    lines = archive_lines.select(*FILE_LINE_ID, F.col("value").alias("line"))
+    # Parsed once into a narrow table, which both counters and the rejects are read from.
+    lines = classify_lines(archive_lines.select(*FILE_LINE_ID, F.col("value").alias("line")))
+    parsed = run_folder(spark, "parsed-archive")
+    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    narrow = lines.select(*FILE_LINE_ID, "reason", text, "day", "category_id", "referrer")
+    narrow.write.parquet(parsed)
     store = CounterStore(spark, store_root)
-    count_lines(classify_lines(lines), store, writer_id, batch_id, FILE_LINE_ID, on_error, persist_lines=False)
+    count_lines(spark.read.schema(narrow.schema).parquet(parsed), store, writer_id, batch_id, FILE_LINE_ID, on_error, persist_lines=False)
     return counter_totals(store)
 
 

@@ -36,7 +36,8 @@ def log_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def recorded_topics(spark: SparkSession, folder: str, topics) -> DataFrame:
     """The recorded ``log_records`` table of ``folder`` as a message stream from the earliest offset."""
-    return subscribe_log_topics(spark, topics, path=folder, options={"pathGlobFilter": "log_records.parquet"})
+    # Written as a pattern, the path may name one file or a folder of files.
+    return subscribe_log_topics(spark, topics, path=f"{folder}/log_records.parque[t]")
 
 
 def topic_clicks(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +69,7 @@ def structure_access_log(spark: SparkSession, folder: str) -> DataFrame:
 def access_log_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: every message whose line fails parsing, with the first failing check."""
     out = run_folder(spark, "structured-log")
-    jobs.write_structured_log(log_records(spark, folder), out)
+    jobs.write_rejects(log_records(spark, folder), out)
     return jobs.read_rejects(spark, out)
 
 
@@ -117,6 +118,12 @@ def referred_click_share(spark: SparkSession, folder: str) -> DataFrame:
     return K.referred_click_share(topic_clicks(spark, folder))
 
 
+def visitor_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each visitor's clicks in sessions, which end with a pause longer than ``gap_seconds``."""
+    classified = classify_lines(decode_records(log_records(spark, folder)))
+    return K.visitor_sessions(accepted_clicks(classified, RECORD_ID, extra=("event_time",)), gap_seconds)
+
+
 def late_click_counts(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify_lines(decode_records(log_records(spark, folder), (*RECORD_ID, "timestamp")))
     clicks = accepted_clicks(classified, RECORD_ID, extra=("timestamp",))
@@ -126,12 +133,36 @@ def late_click_counts(spark: SparkSession, folder: str) -> DataFrame:
 # counters ------------------------------------------------------------------------
 
 
-def accumulate_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return C.accumulate(table(spark, folder, "category_increments"), C.CATEGORY_KEY)
+def _loaded_store(spark: SparkSession, folder: str, *counters: str, root: str | None = None) -> store.CounterStore:
+    """A counter store (new, unless ``root`` names one) with the increments of outside writers loaded."""
+    counts = store.CounterStore(spark, root or run_folder(spark, "counters"))
+    for counter in counters:
+        counts.load_increments(counter, table(spark, folder, f"{counter}_increments"))
+    return counts
+
 
+def accumulate_category_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store all category increments durably, each batch replacing its earlier writes, and read the totals."""
+    return _loaded_store(spark, folder, "category", root=root).totals("category")
 
-def accumulate_channel_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return C.accumulate(table(spark, folder, "channel_increments"), C.CHANNEL_KEY)
+
+def accumulate_channel_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Store all channel increments durably, each batch replacing its earlier writes, and read the totals."""
+    return _loaded_store(spark, folder, "channel", root=root).totals("channel")
+
+
+def counter_snapshot_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of both counters in two parts: what a snapshot of the even batches holds, and what arrived after it."""
+    counts, even = store.CounterStore(spark, run_folder(spark, "counters")), F.col("batch_id") % 2 == 0
+    parts = []
+    for counter in store.COUNTERS:
+        increments = table(spark, folder, f"{counter}_increments")
+        counts.load_increments(counter, increments.where(even))
+        counts.compact(counter)
+        counts.load_increments(counter, increments.where(~even))
+        parts.append(counts.snapshot_and_later(counter).withColumn("counter", F.lit(counter)))
+    columns = ("counter", "day", "channel", "category_id", "snapshot_count", "later_count", "click_count")
+    return parts[0].withColumn("channel", F.lit(None).cast("string")).select(*columns).unionByName(parts[1].select(*columns))
 
 
 def category_count_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,21 +183,19 @@ def counter_referred_share(spark: SparkSession, folder: str) -> DataFrame:
     writers; partial or corrective increments can push the share outside 0..1,
     which is what ``counter_consistency_audit`` flags.
     """
-    return K.referred_share_from_counters(accumulate_category_counts(spark, folder), accumulate_channel_counts(spark, folder))
+    return K.referred_share_from_counters(C.accumulate(table(spark, folder, "category_increments"), C.CATEGORY_KEY), C.accumulate(table(spark, folder, "channel_increments"), C.CHANNEL_KEY))
 
 
 def counter_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return C.consistency_audit(accumulate_category_counts(spark, folder), accumulate_channel_counts(spark, folder))
+    return C.consistency_audit(C.accumulate(table(spark, folder, "category_increments"), C.CATEGORY_KEY), C.accumulate(table(spark, folder, "channel_increments"), C.CHANNEL_KEY))
 
 
 def compact_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "category-snapshots")
-    return store.compact(spark, root, table(spark, folder, "category_increments"), C.CATEGORY_KEY)
+    return _loaded_store(spark, folder, "category").compact("category")
 
 
 def compact_channel_counts(spark: SparkSession, folder: str) -> DataFrame:
-    root = run_folder(spark, "channel-snapshots")
-    return store.compact(spark, root, table(spark, folder, "channel_increments"), C.CHANNEL_KEY)
+    return _loaded_store(spark, folder, "channel").compact("channel")
 
 
 def combined_category_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +203,7 @@ def combined_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     parts = [
         K.daily_category_clicks(topic_clicks(spark, folder)),
         K.daily_category_clicks(archive_clicks(spark, folder)),
-        accumulate_category_counts(spark, folder),
+        C.accumulate(table(spark, folder, "category_increments"), C.CATEGORY_KEY),
     ]
     return C.combine_totals(parts, C.CATEGORY_KEY)
 
@@ -184,7 +213,7 @@ def combined_channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     parts = [
         K.daily_channel_category_clicks(topic_clicks(spark, folder)),
         K.daily_channel_category_clicks(archive_clicks(spark, folder)),
-        accumulate_channel_counts(spark, folder),
+        C.accumulate(table(spark, folder, "channel_increments"), C.CHANNEL_KEY),
     ]
     return C.combine_totals(parts, C.CHANNEL_KEY)
 
@@ -197,22 +226,35 @@ def cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # jobs ------------------------------------------------------------------------------
 
 
-def click_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Count all archived log lines into a fresh counter store as one batch."""
-    root = run_folder(spark, "click-backfill")
+def click_backfill_job(
+    spark: SparkSession, folder: str, root: str | None = None, writer_id: str = "backfill-archive", batch_id: int = 0
+) -> DataFrame:
+    """Count all archived log lines as one batch of a counter store (new, unless ``root`` names one)."""
+    root = root or run_folder(spark, "click-backfill")
     lines = spread(table(spark, folder, "log_archive_lines"))
-    return jobs.click_backfill(spark, lines, f"{root}/store", "backfill-archive", 0)
+    return jobs.click_backfill(spark, lines, f"{root}/store", writer_id, batch_id)
 
 
-def click_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the recorded log topics through both counters until caught up; return the totals."""
+def _streamed_topics(spark: SparkSession, folder: str) -> store.CounterStore:
+    """The store after the recorded log topics went through the stream, in batches five seconds apart."""
     root = run_folder(spark, "click-stream")
     messages = recorded_topics(spark, folder, LOG_TOPICS)
-    query = start_click_stream(
-        spark, messages, f"{root}/store", f"{root}/checkpoint", trigger={"availableNow": True}
-    )
-    run_to_end(query)
-    return counter_totals(store.CounterStore(spark, f"{root}/store"))
+    query = start_click_stream(spark, messages, f"{root}/store", f"{root}/checkpoint")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return store.CounterStore(spark, f"{root}/store")
+
+
+def click_stream_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the recorded log topics through both counters until caught up; return the totals."""
+    return counter_totals(_streamed_topics(spark, folder))
+
+
+def click_stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages that the stream set aside, each with its position and the first failing check."""
+    return _streamed_topics(spark, folder).rejects().select(*RECORD_ID, "value", "reason")
 
 
 def subscribe_log_topics_query(spark: SparkSession, folder: str, topics: tuple[str, ...] = ("weblogs",)) -> DataFrame:

@@ -189,6 +189,19 @@ MERGED_CELLS_SQL = """SELECT table_name, row_key, family, qualifier, value, seq
 SUBSCRIBED_WEBLOGS_SQL = """SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
 FROM log_records WHERE topic = 'weblogs'"""
 
+SNAPSHOT_READS_SQL = """WITH rows AS (
+    SELECT 'category' AS counter, writer_id, batch_id, attempt, day, NULL::VARCHAR AS channel, category_id, click_count FROM category_increments
+    UNION ALL
+    SELECT 'channel', writer_id, batch_id, attempt, day, channel, category_id, click_count FROM channel_increments),
+newest AS (SELECT *, max(attempt) OVER (PARTITION BY counter, writer_id, batch_id) AS newest FROM rows)
+SELECT counter, day, channel, category_id,
+    coalesce(sum(click_count) FILTER (batch_id % 2 = 0), 0)::BIGINT AS snapshot_count,
+    coalesce(sum(click_count) FILTER (batch_id % 2 <> 0), 0)::BIGINT AS later_count,
+    sum(click_count)::BIGINT AS click_count
+FROM newest WHERE attempt = newest GROUP BY ALL"""
+
+STREAM_REJECTS_SQL = f"SELECT * FROM ({REJECTED_LINES_SQL}) WHERE topic IN ('weblogs', 'weblogs-edge')"
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_record_payload": DECODED_PAYLOAD_SQL,
     "structure_access_log": TYPED_CLICKS_SQL,
@@ -218,4 +231,6 @@ REFERENCE_SQL: dict[str, str] = {
     "combined_channel_totals": COMBINED_CHANNEL_SQL,
     "cell_upsert": MERGED_CELLS_SQL,
     "subscribe_log_topics": SUBSCRIBED_WEBLOGS_SQL,
+    "counter_snapshot_reads": SNAPSHOT_READS_SQL,
+    "click_stream_rejects": STREAM_REJECTS_SQL,
 }

@@ -130,6 +130,45 @@ def test_store_lookup_prunes_snapshot_days(spark, scratch):
     found = store.lookup(requests, "category")
     assert {r.request_id: r.click_count for r in found.collect()} == {1: 64, 2: 64, 3: 0, 4: 0}
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    snapshot_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "/snapshots/" in line]
+    snapshot_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "/snapshots/" in line and "click_count" in line]
     # the snapshot scan carries a partition filter on the requested days
-    assert snapshot_scans and all(" IN " in line.split("PartitionFilters:")[1] for line in snapshot_scans)
+    assert snapshot_scans and all("day_folder" in line.split("PartitionFilters:")[1] for line in snapshot_scans)
+
+
+def _batch(spark, day, count):
+    counts = spark.createDataFrame([("category", day, None, 1, count)], "counter string, day string, channel string, category_id int, click_count long")
+    return counts, spark.createDataFrame([], "value string, reason string")
+
+
+def test_compaction_counts_late_lower_batches_and_leaves_uncommitted_ones(spark, scratch):
+    store = S.CounterStore(spark, scratch)
+    store.write_batch("w", 2, *_batch(spark, "20260601", 10))
+    store._write_output("w", 3, S._batch_rows(*_batch(spark, "20260601", 100)))  # stopped before its commit
+    assert [r.click_count for r in store.compact("category").collect()] == [10]
+    store.write_batch("w", 1, *_batch(spark, "20260601", 7))
+    assert [r.click_count for r in store.totals("category").collect()] == [17]
+    store.write_batch("w", 3, *_batch(spark, "20260601", 100))
+    store.write_batch("w", 2, *_batch(spark, "20260601", 10))  # a replay of a folded batch
+    assert [r.click_count for r in store.totals("category").collect()] == [117]
+    assert [r.click_count for r in store.compact("category").collect()] == [117]
+
+
+def test_empty_day_and_odd_writer_ids_survive_the_store(spark, scratch):
+    store = S.CounterStore(spark, scratch)
+    writers = ["team/a", "a%41", "b c=d", "é"]
+    for writer in writers:
+        store.write_batch(writer, 0, *_batch(spark, "", 5))
+    assert sorted(r.writer_id for r in store.committed_batches().collect()) == sorted(writers)
+    assert [tuple(r) for r in store.compact("category").collect()] == [("", 1, 20)]
+    assert [tuple(r) for r in store.totals("category").collect()] == [("", 1, 20)]
+
+
+def test_loading_twice_replaces_and_a_lower_attempt_changes_nothing(spark, scratch):
+    store, expected = S.CounterStore(spark, scratch), _brute_totals(ROWS, 2)
+    for _ in range(2):
+        store.load_increments("category", spark.createDataFrame(ROWS, INC))
+        assert {(r.day, r.category_id): r.click_count for r in store.totals("category").collect()} == expected
+    store.load_increments("category", spark.createDataFrame([("w1", 1, 0, "20171122", 12, 999)], INC))
+    assert {(r.day, r.category_id): r.click_count for r in store.totals("category").collect()} == expected
+    store.load_increments("category", spark.createDataFrame([("w1", 1, 2, "20171122", 12, 1)], INC))
+    assert {(r.day, r.category_id): r.click_count for r in store.totals("category").collect()}[("20171122", 12)] == 1

@@ -75,3 +75,43 @@ def test_kafka_options():
     }
     with pytest.raises(ValueError):
         kafka_options("broker:9092", ["weblogs"], "middle")
+
+
+def test_empty_log_gives_empty_tables_and_modes_are_checked(spark, scratch):
+    import pytest
+
+    from clicktally.plans import jobs
+    from clicktally.plans import queries as Q
+    from clicktally.sources.messages import MESSAGE_SCHEMA
+
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{scratch}/log_records.parquet")
+    assert Q.structure_access_log(spark, scratch).count() == Q.access_log_rejects(spark, scratch).count() == 0
+    with pytest.raises(ValueError, match="on_error"):
+        jobs.write_structured_log(spark.createDataFrame([], MESSAGE_SCHEMA), f"{scratch}/out", on_error="quarantin")
+
+
+def test_backfill_run_again_replaces_its_batch(spark, scratch, data_dir):
+    from clicktally.plans import queries as Q
+
+    tables = f"{data_dir}/sf0.001"
+    first = sorted(map(str, Q.click_backfill_job(spark, tables, scratch, "team/a", 3).collect()))
+    assert sorted(map(str, Q.click_backfill_job(spark, tables, scratch, "team/a", 3).collect())) == first
+
+
+def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
+    from clicktally.operators.clicks import visitor_sessions
+
+    rows = [
+        ("a", "2026-06-01 23:50:00", 1, "-"),
+        ("a", "2026-06-02 00:20:00", 2, "http://x.example/"),
+        ("a", "2026-06-02 00:20:00", 2, "-"),
+        ("a", "2026-06-02 00:50:01", 1, "-"),
+        ("a", "2026-06-02 01:00:00", 0, "-"),
+        ("-", "2026-06-01 00:00:00", 1, None),
+    ]
+    clicks = spark.createDataFrame(rows, "ip string, event_time string, category_id int, referrer string")
+    assert sorted(map(tuple, visitor_sessions(clicks, 1800).collect())) == [
+        ("-", "2026-06-01 00:00:00", "2026-06-01 00:00:00", 1, 1, 0),
+        ("a", "2026-06-01 23:50:00", "2026-06-02 00:20:00", 3, 2, 1),
+        ("a", "2026-06-02 00:50:01", "2026-06-02 00:50:01", 1, 1, 0),
+    ]

@@ -36,6 +36,8 @@ QUERIES = {
     "click_backfill_job": Q.click_backfill_job,
     "click_stream_job": Q.click_stream_job,
     "subscribe_log_topics": Q.subscribe_log_topics_query,
+    "counter_snapshot_reads": Q.counter_snapshot_reads,
+    "click_stream_rejects": Q.click_stream_rejects,
 }
 
 
