@@ -22,6 +22,8 @@ from clicktally.llm.storage import stored
 
 LENGTH = 12
 ELEMENTS = 32
+#: Rows are taken in runs of so many bytes, whose hashes fit a processor's cache.
+CACHED_BYTES = 1 << 16
 FACTORS = np.random.default_rng(11).integers(1, 1 << 63, ELEMENTS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 REPORT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -50,13 +52,14 @@ def _substrings(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.n
 def order_minhash(data: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """Fingerprints of rows of UTF-8 bytes: (rows, elements) of 16 bits."""
     out = np.zeros((len(starts) - 1, ELEMENTS), np.uint16)
-    for a, b in row_blocks(starts):
+    for a, b in row_blocks(starts, CACHED_BYTES):
         hashes, first = _substrings(data[starts[a] : starts[b]], starts[a : b + 1] - starts[a], length)
         # The low bits of each value hold its place, so that the smallest value also tells where it stands.
         bits = np.uint64(max(2 * BLOCK_BYTES, len(hashes)).bit_length())
         places, low = np.arange(len(hashes), dtype=np.uint64), (np.uint64(1) << bits) - np.uint64(1)
+        values = np.empty_like(hashes)
         for i, factor in enumerate(FACTORS):
-            values = hashes * factor
+            np.multiply(hashes, factor, out=values)
             values &= ~low
             values |= places
             one = (np.minimum.reduceat(values, first[:-1]) & low).astype(np.int64)
