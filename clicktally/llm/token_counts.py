@@ -7,6 +7,7 @@ and cached by the worker that met them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,16 +18,35 @@ from pyspark.sql import functions as F
 from clicktally.llm.vocabulary import TokenCounter, shared_table, vocabulary_file
 
 TOKEN_LIMIT = 512
-#: The broadcast table: at most so many words of at most so many characters, taken from at most so many documents.
+#: The broadcast table: at most so many words of at most so many characters.
 FREQUENT_WORDS = 50_000
 FREQUENT_CHARS = 32
-SAMPLED_DOCUMENTS = 2_000
+#: A word enters the table if it makes up at least this share of some task's words.
+FREQUENT_SHARE = 1 / 20_000
+#: Words that a task counts at a time.
+COUNTED_WORDS = 1 << 18
 
 
-def frequent_words(docs: DataFrame, words: int = FREQUENT_WORDS, documents: int = SAMPLED_DOCUMENTS) -> tuple[str, ...]:
-    """Frequent words of a bounded number of documents. They only save time: every count is exact without them."""
-    pieces = docs.select("text").limit(documents).select(F.explode(F.regexp_extract_all("text", F.lit(r"(?<= )[^ ]+"), F.lit(0))).alias("word"))
-    top = pieces.filter(F.length("word") <= FREQUENT_CHARS).groupBy("word").count().filter("count > 1").orderBy(F.desc("count"), "word").limit(words)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The frequent words of a task. Beyond ``COUNTED_WORDS`` the rarest give way, all others losing as much as the largest of them."""
+    counts: Counter[str] = Counter()
+    total = 0
+    for batch in batches:
+        for text in batch.column(0).drop_null():
+            words = text.as_py().split(" ")[1:]
+            total += len(words)
+            counts.update(words)
+            if len(counts) > 2 * COUNTED_WORDS:
+                lost = sorted(counts.values())[-COUNTED_WORDS]
+                counts = Counter({word: n - lost for word, n in counts.items() if n > lost})
+    found = [(word, n) for word, n in counts.items() if n >= max(2, total * FREQUENT_SHARE) and 0 < len(word) <= FREQUENT_CHARS]
+    yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], names=["word", "times"])
+
+
+def frequent_words(docs: DataFrame, words: int = FREQUENT_WORDS) -> tuple[str, ...]:
+    """The most frequent words of all documents, from a short summary of each task. They only save time: every count is exact without them."""
+    counted = docs.select("text").mapInArrow(_count_words, "word string, times long")
+    top = counted.groupBy("word").agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "word").limit(words)
     return tuple(row.word for row in top.collect())
 
 

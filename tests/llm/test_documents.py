@@ -15,7 +15,7 @@ from clicktally.llm.near_duplicates import near_duplicates, without_near_duplica
 from clicktally.llm.order_minhash import fingerprint_report
 from clicktally.llm.packing import packed_pieces
 from clicktally.llm.repeated_text import repeated_text_report
-from clicktally.llm.token_counts import token_counts
+from clicktally.llm.token_counts import frequent_words, token_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -151,6 +151,14 @@ def test_token_counts_equal_the_tokenizer(odd_documents, odd_texts):
         assert tuple(row) == (doc_id, len(text.encode()), count, count > 512)
 
 
+def test_frequent_words_come_from_all_documents(spark, monkeypatch):
+    texts = [f"- common only{i} twice{i // 2}" for i in range(3000)] + [None, "", "alone", "- late late late"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert frequent_words(docs, words=2) == ("common", "late")
+    monkeypatch.setattr("clicktally.llm.token_counts.COUNTED_WORDS", 100)
+    assert frequent_words(docs, words=1) == ("common",)
+
+
 def test_packing_holds_every_token_once(odd_documents, odd_texts):
     tokenizer = _tokenizer("word_bpe_49k.json")
     pieces, sequences = defaultdict(list), defaultdict(list)
