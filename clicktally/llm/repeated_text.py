@@ -5,8 +5,8 @@ smallest hash, so equal strings have equal anchors wherever they stand.
 Neighbouring strings with one anchor form a run, and the bytes that a run
 covers are its hull. Runs are compared by the hashes of their hulls: where a
 hull occurs twice, so does every string in it. Only around the ends of repeated
-passages do runs share an anchor but not a hull; their strings are compared one
-by one.
+passages do runs share an anchor but not a hull; a suffix array of those hulls
+tells which of their strings are repeated.
 """
 
 from __future__ import annotations
@@ -19,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicktally.llm.arrays import SubstringHashes, row_blocks, utf8
+from clicktally.llm.arrays import BYTE_VALUES, SubstringHashes, mix, row_blocks, utf8
 from clicktally.llm.storage import split_by_ids, stored
+from clicktally.llm.suffix_order import suffix_order
 
 LENGTH = 400
 ANCHOR_BYTES = 100
 #: Hulls with one anchor that are compared in one task; those of a more frequent anchor are compared by rows of hashes.
 GROUP_HULLS = 20_000
+COUNTED_HASHES = 1 << 22
+#: In a suffix array's text bytes stand two higher, above the marks between stretches. UTF-8 has no bytes that this takes past 255.
+TEXT_VALUES = np.roll(BYTE_VALUES, 2)
 
 RUNS = "anchor long, hull long, doc_id long, first int, last int"
 REPEATED = "hull long, first int, last int"
@@ -107,18 +111,57 @@ def _ranges(hulls: np.ndarray, row: np.ndarray, place: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["hull", "first", "last"])
 
 
+def _shared_stretches(data: np.ndarray, sizes: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Stretches of hulls that may hold repeated strings: the row, first byte and end in ``data`` of each.
+
+    In a repeated string every substring of half its length is repeated too.
+    Those are counted in a table of hashes, where a clash only adds a stretch.
+    """
+    half = length // 2
+    counts, begins = sizes - half + 1, np.cumsum(sizes) - sizes
+    row = np.repeat(np.arange(len(sizes)), counts)
+    at = np.arange(len(row)) + np.repeat(begins - np.cumsum(counts) + counts, counts)
+    slots = (mix(SubstringHashes(data)(at, at + half) ^ anchors.view(np.uint64)[row]) & np.uint64(COUNTED_HASHES - 1)).astype(np.int64)
+    often = np.flatnonzero(np.bincount(slots, minlength=COUNTED_HASHES)[slots] > 1)
+    row, at = row[often], at[often]
+    opens = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)])) if len(row) else often
+    closes = np.append(opens[1:], len(row))[: len(opens)] - 1
+    first, end = at[opens], at[closes] + half
+    long = end - first >= length
+    return row[opens][long], first[long], end[long]
+
+
+def repeated_in(data: np.ndarray, first: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
+    """Where in ``data`` a string of ``length`` bytes starts that occurs more than once in the given stretches.
+
+    The suffix array of the stretches puts equal strings side by side.
+    """
+    text = np.concatenate([np.append(data[a:b].astype(np.int64) + 2, 1) for a, b in zip(first, end, strict=True)] + [[0]])
+    origin = np.concatenate([np.arange(a, b + 1) for a, b in zip(first, end, strict=True)] + [[0]])
+    whole = np.concatenate([np.arange(b - a + 1) <= b - a - length for a, b in zip(first, end, strict=True)] + [[False]])
+    order = np.array(suffix_order(text.tolist()))
+    order = order[whole[order]]
+    strings = SubstringHashes(text.astype(np.uint8), TEXT_VALUES)(order, order + length)
+    same = strings[1:] == strings[:-1]
+    return origin[order[np.append(same, False) | np.append(False, same)]]
+
+
 def _repeated_in_groups(length: int):
     """Among hulls sorted by anchor: where the strings of single hulls occur in another one. An anchor's hulls are compared together."""
 
     def compare(table: pa.Table) -> pa.RecordBatch:
         batch = table.combine_chunks().to_batches()[0]
-        hashes, row, place = _strings(batch, length)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        repeated = np.zeros(len(hashes), bool)
-        repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        repeated &= batch.column("single").to_numpy(zero_copy_only=False)[row]
-        return _ranges(batch.column("hull").to_numpy(), row[repeated], place[repeated])
+        held, anchors = batch.column("bytes").to_pylist(), batch.column("anchor").to_numpy()
+        sizes = np.fromiter(map(len, held), np.int64, len(held))
+        data = np.frombuffer(b"".join(held), np.uint8)
+        row, first, end = _shared_stretches(data, sizes, anchors, length)
+        groups = np.flatnonzero(np.concatenate([[True], anchors[row[1:]] != anchors[row[:-1]]])) if len(row) else row
+        found = [repeated_in(data, first[a:b], end[a:b], length) for a, b in zip(groups, np.append(groups[1:], len(row))[: len(groups)], strict=True)]
+        at = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+        begins = np.cumsum(sizes) - sizes
+        row = np.searchsorted(begins, at, side="right") - 1
+        single = batch.column("single").to_numpy(zero_copy_only=False)[row]
+        return _ranges(batch.column("hull").to_numpy(), row[single], (at - begins[row])[single])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None

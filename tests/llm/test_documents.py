@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -15,6 +16,7 @@ from clicktally.llm.near_duplicates import near_duplicates, without_near_duplica
 from clicktally.llm.order_minhash import fingerprint_report
 from clicktally.llm.packing import packed_pieces
 from clicktally.llm.repeated_text import repeated_text_report
+from clicktally.llm.suffix_order import suffix_order
 from clicktally.llm.token_counts import frequent_words, token_counts
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -121,6 +123,13 @@ def test_fingerprints_follow_edits(odd_documents, odd_texts):
     assert np.mean([row.near_edited for row in found.values()]) > np.mean([row.near_next for row in found.values()]) + 0.2
 
 
+def test_suffixes_are_in_order():
+    rng = random.Random(3)
+    for size in [*range(30)] * 20:
+        text = [*rng.choices(range(1, rng.randint(2, 6)), k=size), 0]
+        assert suffix_order(text) == sorted(range(len(text)), key=lambda i: text[i:])
+
+
 @pytest.mark.parametrize("group_hulls", [20_000, 1])
 def test_repeated_strings_are_removed_to_the_byte(odd_documents, odd_texts, group_hulls):
     length, times = 60, Counter()
