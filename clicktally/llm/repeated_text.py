@@ -25,8 +25,10 @@ from clicktally.llm.suffix_order import suffix_order
 
 LENGTH = 400
 ANCHOR_BYTES = 100
-#: Hulls with one anchor that are compared in one task; those of a more frequent anchor are compared by rows of hashes.
-GROUP_HULLS = 20_000
+#: Hulls with one anchor that one task puts into a suffix array, of some hundred MB at most while it is built. The strings
+#: of a more frequent anchor are dealt out and compared by their hashes.
+GROUP_HULLS = 1000
+#: Size of the table in which a task counts substrings.
 COUNTED_HASHES = 1 << 22
 #: In a suffix array's text bytes stand two higher, above the marks between stretches. UTF-8 has no bytes that this takes past 255.
 TEXT_VALUES = np.roll(BYTE_VALUES, 2)
