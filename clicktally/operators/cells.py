@@ -22,14 +22,22 @@ def invalid_writes(writes: DataFrame) -> DataFrame:
     )
 
 
-def upsert_cells(cells: DataFrame, writes: DataFrame) -> DataFrame:
-    """The store after the writes: one row per cell present in either input.
+def valid_writes(writes: DataFrame) -> DataFrame:
+    """The cells that ``writes`` set."""
+    return writes.where(F.col("value").isNotNull()).select(*CELL_COLUMNS)
+
+
+def newest_cells(cells: DataFrame) -> DataFrame:
+    """One row per cell: its value with the highest ``seq``.
 
     ``max(struct(seq, value))`` is an ordinary aggregate with a map-side step,
     so a hot cell hit by many writes is reduced inside each task before the
     shuffle instead of piling up in one group.
     """
-    valid = writes.where(F.col("value").isNotNull()).select(*CELL_COLUMNS)
-    candidates = cells.select(*CELL_COLUMNS).unionByName(valid)
-    best = candidates.groupBy(*CELL_ADDRESS).agg(F.max(F.struct("seq", "value")).alias("_best"))
+    best = cells.groupBy(*CELL_ADDRESS).agg(F.max(F.struct("seq", "value")).alias("_best"))
     return best.select(*CELL_ADDRESS, F.col("_best.value").alias("value"), F.col("_best.seq").alias("seq"))
+
+
+def upsert_cells(cells: DataFrame, writes: DataFrame) -> DataFrame:
+    """The store after the writes: one row per cell present in either input."""
+    return newest_cells(cells.select(*CELL_COLUMNS).unionByName(valid_writes(writes)))

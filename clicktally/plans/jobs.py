@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators.cells import CELL_COLUMNS, invalid_writes, upsert_cells
+from clicktally.operators.cells import CELL_COLUMNS, invalid_writes, valid_writes
 from clicktally.operators.parse import (
     CLICK_COLUMNS,
     ON_ERROR_MODES,
@@ -15,6 +15,7 @@ from clicktally.operators.parse import (
     fail_on_reject,
     rejected_lines,
 )
+from clicktally.plans.cell_store import CellStore
 from clicktally.plans.store import CounterStore
 from clicktally.session import run_folder
 from clicktally.streaming.click_stream import FILE_LINE_ID, count_lines, counter_totals
@@ -95,12 +96,15 @@ def click_backfill(
     return counter_totals(store)
 
 
-def merge_cells(spark: SparkSession, cells: DataFrame, writes: DataFrame, out_root: str) -> DataFrame:
-    """Apply a batch of cell writes: store the merged cells and the rejected writes.
+def merge_cells(spark: SparkSession, writes: DataFrame, root: str, cells: DataFrame | None = None) -> DataFrame:
+    """Apply a batch of cell writes to the store under ``root`` and keep the rejected writes beside it.
 
-    Writes without a value are rejected with their ``write_id``; any other
-    error fails the job. Returns the merged store as written.
+    ``cells`` are merged in the same step, as when a new store takes over
+    existing cells. Writes without a value are rejected with their
+    ``write_id``; any other error fails the job. Returns the store's cells.
     """
-    invalid_writes(writes).write.mode("errorifexists").parquet(f"{out_root}/rejected_writes")
-    upsert_cells(cells, writes).write.mode("errorifexists").parquet(f"{out_root}/cells")
-    return spark.read.parquet(f"{out_root}/cells").select(*CELL_COLUMNS)
+    invalid_writes(writes).write.mode("append").parquet(f"{root}/rejected_writes")
+    incoming = valid_writes(writes)
+    store = CellStore(spark, f"{root}/store")
+    store.merge(incoming if cells is None else incoming.unionByName(cells.select(*CELL_COLUMNS)))
+    return store.cells()

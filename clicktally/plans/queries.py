@@ -218,9 +218,10 @@ def combined_channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return C.combine_totals(parts, C.CHANNEL_KEY)
 
 
-def cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "cells")
-    return jobs.merge_cells(spark, table(spark, folder, "cell_snapshot"), table(spark, folder, "cell_writes"), out)
+def cell_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Apply the pending cell writes to the store under ``root``, or to a new one that starts from the cell snapshot."""
+    cells = None if root else table(spark, folder, "cell_snapshot")
+    return jobs.merge_cells(spark, table(spark, folder, "cell_writes"), root or run_folder(spark, "cells"), cells)
 
 
 # jobs ------------------------------------------------------------------------------

@@ -1,6 +1,7 @@
 """Cell upsert: highest version wins, ties go to the greatest value in byte order."""
 
 from clicktally.operators.cells import invalid_writes, upsert_cells
+from clicktally.plans.cell_store import CellStore
 
 CELLS = "table_name string, row_key string, family string, qualifier string, value string, seq long"
 WRITES = "write_id long, table_name string, row_key string, family string, qualifier string, value string, seq long"
@@ -43,3 +44,21 @@ def test_merge_is_idempotent(spark):
     once = upsert_cells(cells, writes)
     twice = upsert_cells(once, writes)
     assert sorted(once.collect()) == sorted(twice.collect())
+
+
+def test_a_merge_rewrites_only_the_buckets_that_it_writes_to(spark, scratch):
+    cells = [("t", f"row {i}", "f", "q", None if i == 3 else str(i), 1) for i in range(200)]
+    write = ("t", "row 7", "f", "q", "new", 2)
+    store = CellStore(spark, scratch, buckets=16)
+    assert store.cells().count() == 0
+    store.merge(spark.createDataFrame(cells, CELLS))
+    before = store.newest_merges()
+    assert sorted(before) == list(range(16))
+
+    store = CellStore(spark, scratch, buckets=5)  # the store keeps its 16 buckets
+    store.merge(spark.createDataFrame([write], CELLS))
+    after = store.newest_merges()
+    assert sum(after[b] != before[b] for b in range(16)) == 1
+    assert {tuple(r) for r in store.cells().collect()} == set(cells) - {cells[7]} | {write}
+    store.merge(spark.createDataFrame([], CELLS))
+    assert store.newest_merges() == after
