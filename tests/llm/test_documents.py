@@ -9,12 +9,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clicktally.llm.line_dedup import line_dedup_report, without_shared_lines
 from clicktally.llm.mixing import mixed_documents, words_taken
 from clicktally.llm.near_duplicates import near_duplicates, without_near_duplicates
 from clicktally.llm.order_minhash import fingerprint_report
-from clicktally.llm.packing import packed_pieces
+from clicktally.llm.packing import pack_documents, packed_pieces
 from clicktally.llm.repeated_text import repeated_text_report
 from clicktally.llm.suffix_order import suffix_order
 from clicktally.llm.token_counts import frequent_words, token_counts
@@ -188,6 +189,21 @@ def test_packing_holds_every_token_once(odd_documents, odd_texts):
         assert sum(n for _, n in places).bit_count() == 1 and sum(n for _, n in places) <= 4096
 
 
+def test_related_documents_meet_wherever_they_are_stored(spark):
+    rng = random.Random(3)
+    subjects = ["river", "engine", "violin", "planet", "butter", "castle", "doctor", "winter", "camera", "forest", "bridge", "silver", "market", "school", "island", "window"]
+    # Made-up texts: common words, and one word for each subject. Documents of a subject are stored far apart.
+    texts = [(i, " ".join(rng.choices(["the", "of", "and", "to", "in"], k=27) + [subjects[i % 16]] * 4)) for i in range(1024)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    settings = {"window": 256, "shard_tokens": 2048}
+    found = pack_documents(docs.repartitionByRange(16, "doc_id"), **settings).collect()
+    held = defaultdict(set)
+    for row in found:
+        held[row.sequence_id].add(row.doc_id % 16)
+    assert sum(len(found_subjects) == 1 for found_subjects in held.values()) > 0.8 * len(held)
+    assert sorted(found) == sorted(pack_documents(docs.orderBy(F.desc("doc_id")).repartition(3), **settings).collect())
+
+
 def test_filters_keep_columns_and_clean_documents(odd_documents, odd_texts):
     kept = without_shared_lines(odd_documents)
     assert kept.columns == odd_documents.columns and kept.count() == len(odd_texts)
