@@ -24,7 +24,7 @@ from clicktally.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-SAMPLES, BAND_SAMPLES = 128, 6
+SAMPLES, BAND_SAMPLES = 128, 4
 SKETCH_BITS = 512
 #: Candidates go on if their sketches allow a similarity that is lower than asked for by this much, over five standard errors.
 MARGIN = 0.2
@@ -130,6 +130,10 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, group_limit
     one of them until the end, so many copies cost no more than a few. Rows
     with a null ``doc_id`` are left out, repeated rows are copies of each other,
     and other columns are ignored.
+
+    Candidates share a band of samples. A pair at similarity ``s`` shares none with
+    probability ``(1 - s**4) ** 32``, about 1 in 20 million at 0.8, and is then
+    linked only through other documents.
     """
     percent = round(100 * similarity)
     texts = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")

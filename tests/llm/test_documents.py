@@ -109,6 +109,13 @@ def test_near_duplicates_are_those_of_all_pairs(odd_documents, odd_texts, group_
     assert len(set(group.values())) < len(group)
 
 
+def test_lone_pairs_at_the_threshold_are_found(spark):
+    # Made-up texts in pairs: 40 shingles in common and 5 more in each, a similarity of exactly 0.8.
+    texts = [(2 * i + side, " ".join([*(f"w{i}x{j}" for j in range(44)), *(f"w{i}y{side}z{j}" for j in range(5))])) for i in range(4000) for side in (0, 1)]
+    found = by_id(near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert [i for i, row in found.items() if row.component_id != i - i % 2] == []
+
+
 def test_fingerprints_follow_edits(odd_documents, odd_texts):
     found, order = by_id(fingerprint_report(odd_documents)), sorted(odd_texts)
     seen = {}
