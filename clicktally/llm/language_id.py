@@ -206,6 +206,7 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     """The documents whose language is clear: not those without letters, nor those whose best language scores less than ``min_score``.
 
     A missing ``lang`` is filled with the prediction; all else stays as it is.
+    If the model has learned no language, all documents with letters are kept.
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(model)
 
@@ -214,7 +215,7 @@ def in_known_languages(docs: DataFrame, model: LanguageModel, min_score: float =
             lang = batch.schema.get_field_index("lang")
             names, scores = _predict(shared.value, batch.column("text"))
             batch = batch.set_column(lang, "lang", pc.coalesce(batch.column(lang), names))
-            yield batch.filter(pc.greater_equal(scores, min_score))
+            yield batch.filter(pc.greater_equal(scores, min_score)) if shared.value.languages else batch
 
     return docs.filter(F.col("text").rlike(r"\p{L}")).mapInArrow(keep, docs.schema)
 

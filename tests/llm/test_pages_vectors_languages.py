@@ -7,7 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from clicktally.llm.language_id import UNKNOWN, identify_languages, language_report, train
+from clicktally.llm.language_id import UNKNOWN, identify_languages, in_known_languages, language_report, train, train_on
 from clicktally.llm.vector_search import nearest_vectors, whole_vectors
 from clicktally.llm.web_archive import archive_report, url_key
 
@@ -62,3 +62,9 @@ def test_texts_without_letters_have_no_language(odd_documents, odd_texts, no_doc
         assert 0 <= found[doc_id].score <= 1
     assert identify_languages(no_documents, model).collect() == []
     assert {row.lang_pred for row in identify_languages(odd_documents, train([], [])).collect()} == {UNKNOWN}
+
+
+def test_documents_stay_if_no_language_is_known(odd_documents, odd_texts):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    kept = in_known_languages(unlabelled, train_on(unlabelled)).collect()
+    assert {row.doc_id for row in kept} == {i for i, text in odd_texts.items() if any(c.isalpha() for c in text or "")}
