@@ -12,6 +12,7 @@ from clicktally.llm.near_duplicates import near_duplicate_report
 from clicktally.llm.order_minhash import fingerprint_report
 from clicktally.llm.packing import packed_pieces
 from clicktally.llm.repeated_text import repeated_text_report
+from clicktally.llm.secret_scan import secret_report
 from clicktally.llm.storage import share_package
 from clicktally.llm.token_counts import token_counts
 from clicktally.llm.vector_search import nearest_vectors, whole_vectors
@@ -71,3 +72,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses when passages of 400 bytes or more that occur more than once are removed."""
     return repeated_text_report(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds passwords, keys and other strings that look secret."""
+    return secret_report(_table(spark, folder, "documents"))
