@@ -158,9 +158,9 @@ def kept_lines(text: str | None, keep: bytes | None) -> tuple[str, int, int]:
 
 
 def with_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """``docs`` with the column ``keep_bitmap``, null where every line stays. The texts are not sorted for it."""
-    bitmaps = bitmaps.select(F.col("doc_id").alias("lossy_id"), F.col("keep").alias("keep_bitmap"))
-    return docs.join(bitmaps.hint("shuffle_hash"), F.col("doc_id") == F.col("lossy_id"), "left").drop("lossy_id")
+    """The rows of ``docs`` as ``doc``, with ``keep``, null where every line stays. The texts are not sorted for it."""
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(bitmaps.select("doc_id", "keep").hint("shuffle_hash"), F.col("doc.doc_id") == F.col("doc_id"), "left").select("doc", "keep")
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,16 +178,22 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def line_dedup_report(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_lines`` before, ``n_dropped``, and the SHA-256 of the text that stays."""
+    """Per document: ``doc_id``, ``n_lines`` before, ``n_dropped``, and the SHA-256 of the text that stays.
+
+    A null text counts as one empty line; an empty table gives an empty one.
+    For repeated rows see ``keep_bitmaps``.
+    """
     joined = with_bitmaps(docs.select(F.col("doc_id").cast("long"), "text"), keep_bitmaps(docs))
-    return joined.select("doc_id", "text", "keep_bitmap").mapInArrow(_digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
+    return joined.select("doc.*", "keep").mapInArrow(_digest, "doc_id long, n_lines long, n_dropped long, kept_sha256 string")
 
 
 def without_shared_lines(docs: DataFrame) -> DataFrame:
-    """The documents with the texts that stay; a null text stays null, ``n_chars`` is the new length."""
+    """The documents with the texts that stay; a null text stays null, ``n_chars`` is the new length, other columns are kept."""
     keep = F.pandas_udf(lambda texts, bitmaps: texts.combine(bitmaps, lambda t, b: t if b is None else kept_lines(t, b)[0]), "string")
     out = with_bitmaps(docs, keep_bitmaps(docs))
-    out = out.withColumn("text", F.when(F.col("keep_bitmap").isNull(), F.col("text")).otherwise(keep("text", "keep_bitmap")))
+    out = out.withColumn("text", F.when(F.col("keep").isNull(), F.col("doc.text")).otherwise(keep("doc.text", "keep")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("keep_bitmap").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(docs.schema["n_chars"].dataType)))
-    return out.select(*docs.columns)
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("keep").isNull(), F.col("doc.n_chars")).otherwise(length)
+    return out.select(*(new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))

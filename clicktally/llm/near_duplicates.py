@@ -169,5 +169,6 @@ def near_duplicate_report(docs: DataFrame, similarity: float) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents that are first in their component. Rows with a null ``doc_id`` go, repeated rows stay together."""
-    kept = near_duplicates(docs, similarity).filter("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = near_duplicates(docs, similarity).filter("doc_id = component_id").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    return rows.join(kept.hint("shuffle_hash"), F.col("doc.doc_id") == F.col("doc_id"), "left_semi").select("doc.*")
