@@ -21,6 +21,7 @@ from clicktally.llm.storage import stored
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 64
 SHARD_SLOTS = 1024
+TASK_SLOTS = 1 << 17
 MOST_PASSES = 3
 #: Groups of documents of one source whose words are numbered apart, so that no task numbers a whole source.
 GROUPS = 4096
@@ -71,20 +72,25 @@ def source_targets(sizes: DataFrame, passes: int = MOST_PASSES) -> DataFrame:
     )
 
 
-def number_words(docs: DataFrame, size: Column) -> DataFrame:
-    """Place documents one after another within their source: ``doc_id``, ``source``, ``size``, ``first_word``."""
-    sized = docs.select("doc_id", "source", size.alias("size")).withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)))
-    sized = stored(sized, "mix-sizes")
+def copy_number(doc_id: str | Column, *order: str | Column) -> Column:
+    """Tells rows with one ``doc_id`` apart; ``order`` is their source and size."""
+    return F.row_number().over(Window.partitionBy(doc_id).orderBy(*order))
+
+
+def number_words(docs: DataFrame) -> DataFrame:
+    """Place documents one after another within their source: ``doc_id``, ``copy``, ``source``, ``size``, ``first_word``."""
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    sized = sized.select("*", copy_number("doc_id", "source", "size").alias("copy"), F.pmod(F.xxhash64("doc_id"), F.lit(GROUPS)).alias("group"))
     groups = sized.groupBy("source", "group").agg(F.sum("size").alias("group_size"))
     before = Window.partitionBy("source").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
     groups = groups.select(
         F.col("source").alias("s"), F.col("group").alias("g"), F.coalesce(F.sum("group_size").over(before), F.lit(0)).alias("group_first")
     )
-    within = Window.partitionBy("source", "group").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "group").orderBy("doc_id", "copy").rowsBetween(Window.unboundedPreceding, -1)
     return (
         sized.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(groups, F.col("source").eqNullSafe(F.col("s")) & (F.col("group") == F.col("g")))
-        .select("doc_id", "source", "size", (F.col("group_first") + F.col("before")).alias("first_word"))
+        .select("doc_id", "copy", "source", "size", (F.col("group_first") + F.col("before")).alias("first_word"))
     )
 
 
@@ -98,9 +104,11 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     order = Window.orderBy(F.col("source").asc_nulls_last())
     due = due.withColumn("first_slot", F.coalesce(F.sum("slots").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     due = due.withColumn("all_slots", F.sum("slots").over(Window.partitionBy()))
-    # Slots unfold in two steps and are dealt out between them, so that one large source is no task of its own.
+    # Slots unfold in two steps and are dealt out between them, so that one large source is no task of its own. The rows are
+    # tiny until they unfold, so their number of tasks is set here: Spark would merge them into one.
+    tasks = -(-(due.agg(F.sum("slots")).first()[0] or 1) // TASK_SLOTS)
     runs = due.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / shard_slots))))
-    runs = runs.repartition("source", "run")
+    runs = runs.repartition(tasks, "source", "run")
     slots = runs.withColumn(
         "slot",
         F.explode(F.sequence(F.col("run") * shard_slots, F.least((F.col("run") + 1) * shard_slots, F.col("slots")) - 1)),
@@ -117,32 +125,34 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
 
 
 def document_blocks(numbered: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The part of each document in each block: ``doc_id``, ``source``, ``block``, ``start``, ``words``; start counts the document's words before it."""
+    """The part of each document in each block: ``doc_id``, ``copy``, ``source``, ``block``, ``start``, ``words``; start counts the document's words before it."""
     first, last = F.floor(F.col("first_word") / block_words), F.floor((F.col("first_word") + F.col("size") - 1) / block_words)
     start = F.greatest(F.col("block") * block_words - F.col("first_word"), F.lit(0))
     end = F.least((F.col("block") + 1) * block_words - F.col("first_word"), F.col("size"))
     return (
         numbered.filter("size > 0")
         .withColumn("block", F.explode(F.sequence(first, last)))
-        .select("doc_id", "source", "block", start.alias("start"), (end - start).alias("words"))
+        .select("doc_id", "copy", "source", "block", start.alias("start"), (end - start).alias("words"))
     )
 
 
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Draw a mix of all documents.
 
-    Returns ``documents`` (``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target``) and ``pieces`` (``doc_id``, ``start``, ``words``, ``pass``,
-    ``shard``, ``position``): the word ranges that the mix takes.
+    Returns ``documents`` (``doc_id``, ``copy``, ``source``, ``size``,
+    ``source_size``, ``target``) and ``pieces`` (``doc_id``, ``copy``,
+    ``start``, ``words``, ``pass``, ``shard``, ``position``): the word ranges
+    that the mix takes. ``copy`` tells rows with one ``doc_id`` apart.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; other columns are
     ignored. A null text has no words, documents without words are never
-    drawn, a null source is a source of its own, repeated rows count as often
-    as they occur, and an empty table gives two empty ones.
+    drawn, a null source is a source of its own, repeated rows are documents
+    of their own, and an empty table gives two empty ones.
     """
-    numbered = stored(number_words(docs, word_count(F.col("text"))), "mix-words")
+    numbered = stored(number_words(docs), "mix-words")
     targets = stored(source_targets(numbered.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
-    slots = draw_slots(targets, block_words, shard_slots, seed).withColumnsRenamed({"source": "s", "block": "b"})
+    # Stored, so that Spark knows their size when it plans the join.
+    slots = stored(draw_slots(targets, block_words, shard_slots, seed), "mix-slots").withColumnsRenamed({"source": "s", "block": "b"})
     blocks = document_blocks(numbered, block_words)
     pieces = blocks.join(slots, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b"))).drop("s", "b", "block", "source")
     due = targets.withColumnRenamed("source", "s")
@@ -151,10 +161,10 @@ def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: in
 
 
 def words_taken(docs: DataFrame, **draw: int) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted; one row for each row of ``docs`` (see ``mix_sources``)."""
     documents, pieces = mix_sources(docs, **draw)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
-    return documents.join(taken, "doc_id", "left").select(
+    taken = pieces.groupBy(F.col("doc_id").alias("id"), F.col("copy").alias("c")).agg(F.sum("words").alias("taken"))
+    return documents.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("c")), "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source"
     )
 
@@ -164,23 +174,28 @@ def mixed_documents(docs: DataFrame, **draw: int) -> DataFrame:
 
     Neighbouring blocks of one document in one pass become one row, so a
     document taken once in full is unchanged and one taken twice is there
-    twice. Other columns are kept; ``n_chars`` is the new length.
+    twice. Other columns are kept, whatever their names; ``n_chars`` is the new
+    length. For odd rows see ``mix_sources``.
     """
     _, pieces = mix_sources(docs, **draw)
-    within = Window.partitionBy("doc_id", "pass").orderBy("start")
+    within = Window.partitionBy("doc_id", "copy", "pass").orderBy("start")
     opens = (F.col("start") != F.coalesce(F.lag(F.col("start") + F.col("words")).over(within), F.lit(-1))).cast("int")
     runs = (
         pieces.withColumn("opens", opens)
         .withColumn("run", F.sum("opens").over(within))
-        .groupBy("doc_id", "pass", "run")
+        .groupBy("doc_id", "copy", "pass", "run")
         .agg(F.min("start").alias("start"), F.sum("words").alias("words"))
-        .select("doc_id", F.struct("start", "words").alias("run"))
     )
-    joined = docs.join(runs, "doc_id").withColumn("size", word_count(F.col("text")))
-    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    runs = runs.groupBy(key.alias("key")).agg(F.collect_list(F.struct("copy", "start", "words")).alias("runs"))
+    # The text is dealt out by key once, for the copies and the join alike.
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key"), word_count(F.col("text")).alias("size"))
+    rows = rows.withColumn("copy", copy_number("key", "doc.source", "size")).join(runs, "key")
+    rows = rows.withColumn("run", F.explode(F.filter("runs", lambda r: r["copy"] == F.col("copy"))))
+    words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     part = F.array_join(F.slice(words, (F.col("run.start") + 1).cast("int"), F.col("run.words").cast("int")), "")
-    text = F.when(F.col("run.words") == F.col("size"), F.col("text")).otherwise(part)
-    out = joined.withColumn("text", text)
+    rows = rows.withColumn("new_text", F.when(F.col("run.words") == F.col("size"), F.col("doc.text")).otherwise(part))
+    new = {"text": F.col("new_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.length("new_text").cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(new.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns))
