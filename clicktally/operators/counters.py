@@ -9,9 +9,10 @@ in which batches arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORY_KEY = ("day", "category_id")
@@ -35,6 +36,25 @@ def accumulate(increments: DataFrame, key: Sequence[str]) -> DataFrame:
     return sum_by_key(latest_attempts(increments), key)
 
 
+def totals_as_of(increments: DataFrame, dates: Sequence[dt.date], key: Sequence[str]) -> DataFrame:
+    """Totals per key as they stood at the end of each of ``dates`` (``as_of``).
+
+    ``increments`` also have ``committed_at``. At any date a batch counts with
+    the highest attempt committed by then. Each attempt therefore stands from
+    its own commit to the first one of a higher attempt, and every increment is
+    read once and counted for the dates in between.
+    """
+    attempts = increments.groupBy(*BATCH_ID, "attempt").agg(F.min(F.to_date("committed_at")).alias("since"))
+    higher = Window.partitionBy(*BATCH_ID).orderBy(F.desc("attempt")).rowsBetween(Window.unboundedPreceding, -1)
+    attempts = attempts.withColumn("until", F.min("since").over(higher))
+    attempts = attempts.select("*", F.explode(F.array(*map(F.lit, dates))).alias("as_of"))
+    stands = (F.col("as_of") >= F.col("since")) & (F.col("until").isNull() | (F.col("as_of") < F.col("until")))
+    attempts = attempts.where(stands).select(F.col("writer_id").alias("w"), F.col("batch_id").alias("b"), F.col("attempt").alias("a"), "as_of")
+    # Null-safe, so that rows without a writer or batch id count as one batch.
+    same = F.col("writer_id").eqNullSafe(F.col("w")) & F.col("batch_id").eqNullSafe(F.col("b")) & F.col("attempt").eqNullSafe(F.col("a"))
+    return sum_by_key(increments.join(attempts, same), ("as_of", *key))
+
+
 def lookup(requests: DataFrame, totals: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per request with the stored total for exactly its key, or 0.
 

@@ -18,7 +18,7 @@ from clicktally.operators.parse import (
 from clicktally.plans.cell_store import CellStore
 from clicktally.plans.store import CounterStore
 from clicktally.session import run_folder
-from clicktally.streaming.click_stream import FILE_LINE_ID, count_lines, counter_totals
+from clicktally.streaming.click_stream import FILE_LINE_ID, counted_lines, counter_totals, write_counts
 
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
@@ -86,13 +86,11 @@ def click_backfill(
     increments are kept and added to. Returns the store's totals.
     """
     # Parsed once into a narrow table, which both counters and the rejects are read from.
-    lines = classify_lines(archive_lines.select(*FILE_LINE_ID, F.col("value").alias("line")))
-    parsed = run_folder(spark, "parsed-archive")
-    text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-    narrow = lines.select(*FILE_LINE_ID, "reason", text, "day", "category_id", "referrer")
-    narrow.write.parquet(parsed)
+    classified = classify_lines(archive_lines.select(*FILE_LINE_ID, F.col("value").alias("line")))
+    lines, parsed = counted_lines(classified, FILE_LINE_ID, on_error), run_folder(spark, "parsed-archive")
+    lines.write.parquet(parsed)
     store = CounterStore(spark, store_root)
-    count_lines(spark.read.schema(narrow.schema).parquet(parsed), store, writer_id, batch_id, FILE_LINE_ID, on_error, persist_lines=False)
+    write_counts(spark.read.schema(lines.schema).parquet(parsed), store, writer_id, batch_id, FILE_LINE_ID)
     return counter_totals(store)
 
 

@@ -198,24 +198,24 @@ def compact_channel_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _loaded_store(spark, folder, "channel").compact("channel")
 
 
+def _combined_totals(spark: SparkSession, folder: str, counter: str) -> DataFrame:
+    """Clicks of the topics and the archive, and the increments of outside writers, stacked and summed in one step."""
+    key = store.COUNTERS[counter]
+    clicks = K.attribute_channel(topic_clicks(spark, folder)).select(*C.CHANNEL_KEY).unionByName(K.attribute_channel(archive_clicks(spark, folder)).select(*C.CHANNEL_KEY))
+    if counter == "channel":
+        clicks = clicks.where(F.col("channel") != "")
+    increments = C.latest_attempts(table(spark, folder, f"{counter}_increments"))
+    return C.combine_totals([clicks.withColumn("click_count", F.lit(1).cast("bigint")), increments], key)
+
+
 def combined_category_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream clicks + archived clicks + external increments, per day and category."""
-    parts = [
-        K.daily_category_clicks(topic_clicks(spark, folder)),
-        K.daily_category_clicks(archive_clicks(spark, folder)),
-        C.accumulate(table(spark, folder, "category_increments"), C.CATEGORY_KEY),
-    ]
-    return C.combine_totals(parts, C.CATEGORY_KEY)
+    return _combined_totals(spark, folder, "category")
 
 
 def combined_channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Stream clicks + archived clicks + external increments, per day, channel and category."""
-    parts = [
-        K.daily_channel_category_clicks(topic_clicks(spark, folder)),
-        K.daily_channel_category_clicks(archive_clicks(spark, folder)),
-        C.accumulate(table(spark, folder, "channel_increments"), C.CHANNEL_KEY),
-    ]
-    return C.combine_totals(parts, C.CHANNEL_KEY)
+    return _combined_totals(spark, folder, "channel")
 
 
 def cell_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

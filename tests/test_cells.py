@@ -46,19 +46,37 @@ def test_merge_is_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_writes_to(spark, scratch):
+def test_a_merge_leaves_old_cells_where_they_are(spark, scratch):
     cells = [("t", f"row {i}", "f", "q", None if i == 3 else str(i), 1) for i in range(200)]
-    write = ("t", "row 7", "f", "q", "new", 2)
+    writes = [("t", f"row {i}", "f", "q", "new", 2) for i in range(0, 200, 2)]
     store = CellStore(spark, scratch, buckets=16)
     assert store.cells().count() == 0
     store.merge(spark.createDataFrame(cells, CELLS))
-    before = store.newest_merges()
+    before = store.bucket_merges()
+    files = set(store.cells().inputFiles())
     assert sorted(before) == list(range(16))
 
     store = CellStore(spark, scratch, buckets=5)  # the store keeps its 16 buckets
-    store.merge(spark.createDataFrame([write], CELLS))
-    after = store.newest_merges()
-    assert sum(after[b] != before[b] for b in range(16)) == 1
-    assert {tuple(r) for r in store.cells().collect()} == set(cells) - {cells[7]} | {write}
+    store.merge(spark.createDataFrame(writes, CELLS))
+    after = store.bucket_merges()
+    assert all(len(after[b]) == 2 and after[b][:1] == before[b] for b in range(16))  # every bucket was written to
+    added = set(store.cells().inputFiles()) - files
+    assert files < set(store.cells().inputFiles())
+    assert spark.read.parquet(*added).count() == len(writes)  # and no old cell was written again
+    want = {cell[:4]: cell for cell in cells} | {write[:4]: write for write in writes}
+    assert {tuple(r) for r in store.cells().collect()} == set(want.values())
     store.merge(spark.createDataFrame([], CELLS))
-    assert store.newest_merges() == after
+    assert store.bucket_merges() == after
+
+
+def test_folds_write_full_buckets_once(spark, scratch):
+    store = CellStore(spark, scratch, buckets=4)
+    for seq in range(3):
+        store.merge(spark.createDataFrame([("t", f"row {i}", "f", "q", str(seq), seq) for i in range(20 if seq else 40)], CELLS))
+    want = sorted(map(tuple, store.cells().collect()))
+    assert store.fold(after=4) == []
+    assert store.fold(after=3) == [0, 1, 2, 3]
+    assert {len(merges) for merges in store.bucket_merges().values()} == {1}
+    assert sorted(map(tuple, store.cells().collect())) == want
+    store.merge(spark.createDataFrame([("t", "row 1", "f", "q", "last", 9)], CELLS))
+    assert ("t", "row 1", "f", "q", "last", 9) in set(map(tuple, store.cells().collect())) and store.cells().count() == 40

@@ -1,10 +1,14 @@
 """Counters kept as per-batch increments: accumulation, lookups, audit, compaction."""
 
+import datetime as dt
 from collections import defaultdict
 
+import pytest
+
 from clicktally.operators import counters as C
 from clicktally.operators.clicks import category_row_keys, channel_row_keys
 from clicktally.plans import store as S
+from clicktally.plans.batch_log import BatchLog
 
 INC = "writer_id string, batch_id long, attempt int, day string, category_id int, click_count long"
 CH_INC = "writer_id string, batch_id long, attempt int, day string, channel string, category_id int, click_count long"
@@ -88,21 +92,20 @@ def test_legacy_row_keys(spark):
 
 
 def test_compaction_keeps_totals_and_ignores_replays_of_folded_batches(spark, scratch):
-    frame = spark.createDataFrame(ROWS, INC)
-    root = f"{scratch}/snapshots"
-    expected = _brute_totals(ROWS, 2)
-    snap = {(r.day, r.category_id): r.click_count for r in S.compact(spark, root, frame, C.CATEGORY_KEY).collect()}
-    assert snap == expected
+    def by_key(frame):
+        return {(r.day, r.category_id): r.click_count for r in frame.collect()}
+
+    store = S.CounterStore(spark, scratch)
+    store.load_increments("category", spark.createDataFrame(ROWS, INC))
+    want = _brute_totals(ROWS, 2)
+    assert by_key(store.compact("category")) == want
     # a later batch arrives, and a folded batch is replayed with other rows
     later = ROWS + [("w1", 2, 0, "20171122", 11, 1), ("w1", 0, 5, "20171122", 11, 999)]
-    frame2 = spark.createDataFrame(later, INC)
-    read = {(r.day, r.category_id): r.click_count for r in S.snapshot_totals(spark, root, frame2, C.CATEGORY_KEY).collect()}
-    want = dict(expected)
+    store.load_increments("category", spark.createDataFrame(later, INC))
     want[("20171122", 11)] += 1
-    assert read == want
-    again = {(r.day, r.category_id): r.click_count for r in S.compact(spark, root, frame2, C.CATEGORY_KEY).collect()}
-    assert again == want
-    assert {(r.day, r.category_id): r.click_count for r in S.snapshot_totals(spark, root, frame2, C.CATEGORY_KEY).collect()} == want
+    assert by_key(store.totals("category")) == want
+    assert by_key(store.compact("category")) == want
+    assert by_key(store.totals("category")) == want
 
 
 def test_empty_store_reads_as_empty(spark, scratch):
@@ -129,7 +132,9 @@ def test_store_lookup_prunes_snapshot_days(spark, scratch):
     )
     found = store.lookup(requests, "category")
     assert {r.request_id: r.click_count for r in found.collect()} == {1: 64, 2: 64, 3: 0, 4: 0}
-    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # whole paths in plans
+    plan = store.lookup(requests, "category")._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     snapshot_scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "/snapshots/" in line and "click_count" in line]
     # the snapshot scan carries a partition filter on the requested days
     assert snapshot_scans and all("day_folder" in line.split("PartitionFilters:")[1] for line in snapshot_scans)
@@ -143,7 +148,7 @@ def _batch(spark, day, count):
 def test_compaction_counts_late_lower_batches_and_leaves_uncommitted_ones(spark, scratch):
     store = S.CounterStore(spark, scratch)
     store.write_batch("w", 2, *_batch(spark, "20260601", 10))
-    store._write_output("w", 3, S._batch_rows(*_batch(spark, "20260601", 100)))  # stopped before its commit
+    store.log.write_output("w", 3, S._batch_rows(*_batch(spark, "20260601", 100)))  # stopped before its commit
     assert [r.click_count for r in store.compact("category").collect()] == [10]
     store.write_batch("w", 1, *_batch(spark, "20260601", 7))
     assert [r.click_count for r in store.totals("category").collect()] == [17]
@@ -172,3 +177,65 @@ def test_loading_twice_replaces_and_a_lower_attempt_changes_nothing(spark, scrat
     assert {(r.day, r.category_id): r.click_count for r in store.totals("category").collect()} == expected
     store.load_increments("category", spark.createDataFrame([("w1", 1, 2, "20171122", 12, 1)], INC))
     assert {(r.day, r.category_id): r.click_count for r in store.totals("category").collect()}[("20171122", 12)] == 1
+
+
+def _scanned(frame, folder):
+    """The paths under ``folder`` that a query reads."""
+    return {path.split(f"/{folder}/")[1] for path in frame.inputFiles() if f"/{folder}/" in path}
+
+
+@pytest.mark.parametrize("counter", ["category", "channel"])
+def test_reads_after_compaction_scan_only_newer_generations(spark, scratch, counter):
+    store = S.CounterStore(spark, scratch)
+    rejects = spark.createDataFrame([], "value string, reason string")
+
+    def batch(day, count):
+        return spark.createDataFrame([(counter, day, "a.example", 1, count)], "counter string, day string, channel string, category_id int, click_count long")
+
+    for batch_id in (5, 6, 7):
+        store.write_batch("w", batch_id, batch(f"2026060{batch_id}", 1), rejects)
+    assert len(_scanned(store.totals(counter), "batches")) >= 3
+    store.compact(counter)
+    assert _scanned(store.totals(counter), "batches") == set()
+
+    store.write_batch("w", 2, batch("20260605", 10), rejects)  # late, with a lower id
+    totals = store.totals(counter)
+    assert {path.split("/")[0] for path in _scanned(totals, "batches")} == {"generation=1"}
+    assert {r.day: r.click_count for r in totals.collect()} == {"20260605": 11, "20260606": 1, "20260607": 1}
+
+    store.compact(counter)  # writes the changed day alone
+    snapshots = {tuple(path.split("/")[1:3]) for path in _scanned(store.totals(counter), "snapshots")}
+    assert snapshots == {("snapshot=1", "day_folder=20260605"), ("snapshot=0", "day_folder=20260606"), ("snapshot=0", "day_folder=20260607")}
+
+
+def test_a_batch_committed_while_a_snapshot_closes_its_generation_counts_once(spark, scratch, monkeypatch):
+    store = S.CounterStore(spark, scratch)
+    store.write_batch("w", 0, *_batch(spark, "20260601", 1))
+    commit, compacted = BatchLog.commit, []
+
+    def compact_first(self, place):
+        if not compacted:
+            compacted.append(S.CounterStore(spark, scratch).compact("category").count())
+        commit(self, place)
+
+    monkeypatch.setattr(BatchLog, "commit", compact_first)
+    store.write_batch("w", 1, *_batch(spark, "20260601", 10))
+    assert [r.click_count for r in store.totals("category").collect()] == [11]
+    assert [r.click_count for r in store.compact("category").collect()] == [11]
+
+
+def test_totals_of_past_dates_survive_replays(spark, scratch):
+    store = S.CounterStore(spark, scratch)
+    days = [dt.date(2026, 6, d) for d in range(1, 5)]
+    rows = [("w", 0, 0, "d", 1, 5, days[0]), ("w", 0, 2, "d", 1, 7, days[2]), ("w", 0, 1, "d", 1, 100, days[3]), ("w", 1, 0, "d", 1, 1, days[1]), ("w", 1, 0, "d", 1, 1, days[1])]
+    schema = INC + ", committed_at date"
+    store.load_increments("category", spark.createDataFrame(rows[:1], schema))
+    first = [tuple(r) for r in store.totals_as_of("category", days[:1]).collect()]
+    store.compact("category")
+    store.load_increments("category", spark.createDataFrame(rows, schema))
+    found = {r.as_of: r.click_count for r in store.totals_as_of("category", days).collect()}
+    assert found == dict(zip(days, (5, 7, 9, 9), strict=True)) and first == [(days[0], "d", 1, 5)]
+
+    store.write_batch("s", 0, *_batch(spark, "d", 3))
+    store.write_batch("s", 0, *_batch(spark, "d", 4))  # a replay
+    assert [r.click_count for r in store.totals_as_of("category", [dt.date(2100, 1, 1)]).collect()] == [13]
