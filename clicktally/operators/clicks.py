@@ -109,21 +109,3 @@ def reject_reason_counts(rejects: DataFrame, by: str = "topic") -> DataFrame:
 def event_epoch_millis(clicks: DataFrame, zone: str = "UTC", keep=("topic", "partition", "offset")) -> DataFrame:
     """Each click's written event time as milliseconds since the epoch, read in ``zone``."""
     return clicks.select(*keep, L.epoch_millis(F.col("event_time"), zone).alias("event_ms"))
-
-
-def visitor_sessions(clicks: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions of counted clicks per ``ip``: first and last written time, clicks, categories, referred clicks.
-
-    A pause of exactly ``gap_seconds`` does not end a session.
-    """
-    time = F.to_timestamp_ntz("event_time", F.lit("yyyy-MM-dd HH:mm:ss"))
-    channel = L.channel_of(F.col("referrer"))
-    timed = counted(clicks).select("ip", "event_time", time.alias("_time"), "category_id", F.coalesce(channel != "", F.lit(False)).alias("_referred"))
-    grouped = timed.groupBy("ip", F.session_window("_time", f"{gap_seconds} seconds")).agg(
-        F.min("event_time").alias("session_start"),
-        F.max("event_time").alias("session_end"),
-        F.count("*").alias("clicks"),
-        F.size(F.collect_set("category_id")).cast("bigint").alias("categories"),
-        F.count_if("_referred").alias("referred_clicks"),
-    )
-    return grouped.drop("session_window")

@@ -17,10 +17,13 @@ from clicktally.operators import clicks as K
 from clicktally.operators import counters as C
 from clicktally.operators.layout import spread
 from clicktally.operators.parse import RECORD_ID, accepted_clicks, classify_lines, decode_records, rejected_lines
+from clicktally.operators.sessions import GAP_SECONDS, click_sessions, session_report
 from clicktally.plans import jobs, store
+from clicktally.plans.session_store import SessionStore
 from clicktally.session import run_folder
 from clicktally.sources.messages import read_messages, subscribe_log_topics
 from clicktally.streaming.click_stream import counter_totals, run_to_end, start_click_stream
+from clicktally.streaming.visitors import start_session_stream, start_visitor_stream, unique_visitors, visitor_log
 
 LOG_TOPICS = ("weblogs", "weblogs-edge")
 
@@ -118,10 +121,10 @@ def referred_click_share(spark: SparkSession, folder: str) -> DataFrame:
     return K.referred_click_share(topic_clicks(spark, folder))
 
 
-def visitor_sessions(spark: SparkSession, folder: str, gap_seconds: int = 1800) -> DataFrame:
+def visitor_sessions(spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Each visitor's clicks in sessions, which end with a pause longer than ``gap_seconds``."""
     classified = classify_lines(decode_records(log_records(spark, folder)))
-    return K.visitor_sessions(accepted_clicks(classified, RECORD_ID, extra=("event_time",)), gap_seconds)
+    return session_report(click_sessions(accepted_clicks(classified, RECORD_ID, extra=("event_time",)), gap_seconds))
 
 
 def late_click_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,3 +274,21 @@ def subscribe_log_topics_query(spark: SparkSession, folder: str, topics: tuple[s
     )
     run_to_end(query)
     return read_messages(spark, f"{root}/messages")
+
+
+def visitor_session_stream(spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Stream the recorded log topics into a session store until caught up; return the stored sessions."""
+    root = run_folder(spark, "session-stream")
+    sessions = SessionStore(spark, f"{root}/store", gap_seconds)
+    messages = recorded_topics(spark, folder, LOG_TOPICS)
+    run_to_end(start_session_stream(spark, messages, sessions, f"{root}/checkpoint", trigger={"availableNow": True}))
+    return session_report(sessions.correct())
+
+
+def unique_visitor_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Different visitors per day and category, and over all days or categories, from summaries that a stream stored."""
+    root = run_folder(spark, "visitor-stream")
+    log = visitor_log(spark, f"{root}/store")
+    messages = recorded_topics(spark, folder, LOG_TOPICS)
+    run_to_end(start_visitor_stream(spark, messages, log, f"{root}/checkpoint", trigger={"availableNow": True}))
+    return unique_visitors(log)

@@ -99,7 +99,7 @@ def test_backfill_run_again_replaces_its_batch(spark, scratch, data_dir):
 
 
 def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
-    from clicktally.operators.clicks import visitor_sessions
+    from clicktally.operators.sessions import click_sessions, session_report
 
     rows = [
         ("a", "2026-06-01 23:50:00", 1, "-"),
@@ -110,7 +110,7 @@ def test_sessions_end_after_a_pause_of_more_than_the_gap(spark):
         ("-", "2026-06-01 00:00:00", 1, None),
     ]
     clicks = spark.createDataFrame(rows, "ip string, event_time string, category_id int, referrer string")
-    assert sorted(map(tuple, visitor_sessions(clicks, 1800).collect())) == [
+    assert sorted(map(tuple, session_report(click_sessions(clicks, 1800)).collect())) == [
         ("-", "2026-06-01 00:00:00", "2026-06-01 00:00:00", 1, 1, 0),
         ("a", "2026-06-01 23:50:00", "2026-06-02 00:20:00", 3, 2, 1),
         ("a", "2026-06-02 00:50:01", "2026-06-02 00:50:01", 1, 1, 0),
