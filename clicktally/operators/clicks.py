@@ -109,3 +109,19 @@ def reject_reason_counts(rejects: DataFrame, by: str = "topic") -> DataFrame:
 def event_epoch_millis(clicks: DataFrame, zone: str = "UTC", keep=("topic", "partition", "offset")) -> DataFrame:
     """Each click's written event time as milliseconds since the epoch, read in ``zone``."""
     return clicks.select(*keep, L.epoch_millis(F.col("event_time"), zone).alias("event_ms"))
+
+
+def copied_files(classified: DataFrame) -> DataFrame:
+    """Files with the same lines as another: ``file_name``, ``original``, ``lines``, ``repeated_clicks``.
+
+    ``classified`` are the classified lines of all files, with ``file_name``,
+    ``line_no`` and ``line``. Each file is reduced to its number of lines and two
+    64-bit hashes, which don't depend on the order of rows. Of equal files the
+    one that comes first by name is the original.
+    """
+    prints = (F.bit_xor(F.xxhash64(F.lit(salt), "line_no", "line")).alias(f"print{salt}") for salt in (1, 2))
+    clicks = F.count_if(F.col("reason").isNull() & (F.col("category_id") != 0)).alias("repeated_clicks")
+    files = classified.groupBy("file_name").agg(F.count("*").alias("lines"), *prints, clicks)
+    same = Window.partitionBy("lines", "print1", "print2")
+    files = files.withColumn("original", F.min("file_name").over(same)).where(F.col("file_name") != F.col("original"))
+    return files.select("file_name", "original", "lines", "repeated_clicks")

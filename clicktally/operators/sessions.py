@@ -62,6 +62,27 @@ def click_sessions(clicks: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFra
     return join_sessions(_joined(parts, gap_seconds, ["ip", "hour"]), gap_seconds)
 
 
+def channel_credit(clicks: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """Clicks per day, channel and category, where clicks without a channel go to the one that brought their visitor.
+
+    That is the channel of the latest referred click in the same session, up to
+    the click's own second; of several in that second, the first in binary
+    order. Without one the channel is empty.
+    """
+    counts = attribute_channel(clicks).groupBy("ip", "event_time", "day", "category_id", F.coalesce("channel", F.lit("")).alias("channel")).agg(F.count("*").alias("n"))
+    moments = counts.groupBy("ip", "event_time").agg(F.min(F.when(F.col("channel") != "", F.col("channel"))).alias("brought_by"))
+    order = Window.partitionBy("ip").orderBy("event_time")
+    pause = L.epoch_millis(F.col("event_time"), "UTC") - L.epoch_millis(F.col("before"), "UTC")
+    moments = moments.withColumn("before", F.lag("event_time").over(order)).withColumn("opens", F.coalesce(pause > 1000 * gap_seconds, F.lit(True)).cast("int"))
+    moments = moments.withColumn("session", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    so_far = Window.partitionBy("ip", "session").orderBy("event_time").rowsBetween(Window.unboundedPreceding, 0)
+    moments = moments.select(F.col("ip").alias("of"), F.col("event_time").alias("at"), F.last("brought_by", ignorenulls=True).over(so_far).alias("credited"))
+    joined = counts.join(moments, F.col("ip").eqNullSafe(F.col("of")) & (F.col("event_time") == F.col("at")))
+    referred, channel = F.col("channel") != "", F.when(F.col("channel") != "", F.col("channel")).otherwise(F.coalesce("credited", F.lit("")))
+    keyed = joined.select("day", channel.alias("channel"), "category_id", F.when(referred, F.col("n")).otherwise(0).alias("r"), F.when(referred, 0).otherwise(F.col("n")).alias("c"))
+    return keyed.groupBy("day", "channel", "category_id").agg(F.sum("r").alias("referred_clicks"), F.sum("c").alias("credited_clicks"), F.sum(F.col("r") + F.col("c")).alias("click_count"))
+
+
 def session_report(sessions: DataFrame) -> DataFrame:
     """Sessions with the number of their categories."""
     categories = F.size("category_ids").cast("bigint").alias("categories")

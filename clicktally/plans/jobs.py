@@ -1,11 +1,13 @@
-"""Batch jobs: structure a log dump into clicks and rejects, backfill archives, merge cells."""
+"""Batch jobs: structure a log dump into clicks and rejects, fill and repair counters, merge cells."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktally.operators.cells import CELL_COLUMNS, invalid_writes, valid_writes
+from clicktally.operators.cells import CELL_ADDRESS, CELL_COLUMNS, invalid_writes, valid_writes
+from clicktally.operators.counters import CHANNEL_KEY
+from clicktally.operators.legacy import legacy_counts
 from clicktally.operators.parse import (
     CLICK_COLUMNS,
     ON_ERROR_MODES,
@@ -15,8 +17,9 @@ from clicktally.operators.parse import (
     fail_on_reject,
     rejected_lines,
 )
+from clicktally.operators.tally import count_both
 from clicktally.plans.cell_store import CellStore
-from clicktally.plans.store import CounterStore
+from clicktally.plans.store import COUNTERS, CounterStore
 from clicktally.session import run_folder
 from clicktally.streaming.click_stream import FILE_LINE_ID, counted_lines, counter_totals, write_counts
 
@@ -94,6 +97,43 @@ def click_backfill(
     return counter_totals(store)
 
 
+def import_legacy_counters(spark: SparkSession, cells: DataFrame, store: CounterStore, writer_id: str, batch_id: int) -> DataFrame:
+    """Add the counts of an older key-value store (see ``legacy_counts``) as one batch; returns that batch's increments.
+
+    Cells that can't be read are quarantined with their address, value and
+    reason. Importing again under the same ids replaces the import.
+    """
+    read = legacy_counts(cells)
+    counts = read.where("reason is null").groupBy("counter", *CHANNEL_KEY).agg(F.sum("click_count").alias("click_count"))
+    store.write_batch(writer_id, batch_id, counts, read.where("reason is not null").select(*CELL_ADDRESS, "value", "reason"))
+    return store.batch(writer_id, batch_id)
+
+
+def repair_counters(spark: SparkSession, clicks: DataFrame, store: CounterStore, writer_id: str, batch_id: int) -> DataFrame:
+    """Correct the stored counters where they differ from a recount of all ``clicks``.
+
+    ``clicks`` are the accepted clicks of every log there is. The corrections
+    are stored as one batch, after which each total equals the recount; other
+    writers' increments stay as they are. An earlier repair under the same ids
+    is left out of what counts as stored and then replaced, so running it again
+    changes nothing. Returns a row for each corrected key.
+    """
+    columns, none = ("counter", *CHANNEL_KEY), F.lit(0).cast("bigint")
+    parts = count_both(clicks).select(*columns, none.alias("stored"), F.col("click_count").alias("recounted"))
+    for counter in COUNTERS:
+        totals = store.totals(counter, without=(writer_id, batch_id)).withColumn("counter", F.lit(counter))
+        totals = totals if counter == "channel" else totals.withColumn("channel", F.lit(None).cast("string"))
+        parts = parts.unionByName(totals.select(*columns, F.col("click_count").alias("stored"), none.alias("recounted")))
+    sums = parts.groupBy(*columns).agg(F.sum("stored").alias("stored"), F.sum("recounted").alias("recounted"))
+    found = sums.withColumn("correction", F.col("recounted") - F.col("stored")).where("correction != 0")
+    # Kept as they are: once the corrections are stored, nothing would differ any more.
+    report = run_folder(spark, "counter-repair")
+    found.write.parquet(report)
+    found = spark.read.schema(found.schema).parquet(report)
+    store.write_batch(writer_id, batch_id, found.select(*columns, F.col("correction").alias("click_count")), found.limit(0).select(F.lit("").alias("reason")))
+    return found
+
+
 def merge_cells(spark: SparkSession, writes: DataFrame, root: str, cells: DataFrame | None = None) -> DataFrame:
     """Apply a batch of cell writes to the store under ``root`` and keep the rejected writes beside it.
 

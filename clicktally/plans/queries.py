@@ -17,7 +17,7 @@ from clicktally.operators import clicks as K
 from clicktally.operators import counters as C
 from clicktally.operators.layout import spread
 from clicktally.operators.parse import RECORD_ID, accepted_clicks, classify_lines, decode_records, rejected_lines
-from clicktally.operators.sessions import GAP_SECONDS, click_sessions, session_report
+from clicktally.operators.sessions import GAP_SECONDS, channel_credit, click_sessions, session_report
 from clicktally.plans import jobs, store
 from clicktally.plans.session_store import SessionStore
 from clicktally.session import run_folder
@@ -127,6 +127,18 @@ def visitor_sessions(spark: SparkSession, folder: str, gap_seconds: int = GAP_SE
     return session_report(click_sessions(accepted_clicks(classified, RECORD_ID, extra=("event_time",)), gap_seconds))
 
 
+def session_channel_credit(spark: SparkSession, folder: str, gap_seconds: int = GAP_SECONDS) -> DataFrame:
+    """How many clicks each channel brought, and how many more its visitors made afterwards without a channel."""
+    classified = classify_lines(decode_records(log_records(spark, folder)))
+    return channel_credit(accepted_clicks(classified, RECORD_ID, extra=("event_time",)), gap_seconds)
+
+
+def copied_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived log files that are copies of another one, with the clicks that they would add again."""
+    lines = spread(table(spark, folder, "log_archive_lines")).select("file_name", "line_no", F.col("value").alias("line"))
+    return K.copied_files(classify_lines(lines))
+
+
 def late_click_counts(spark: SparkSession, folder: str) -> DataFrame:
     classified = classify_lines(decode_records(log_records(spark, folder), (*RECORD_ID, "timestamp")))
     clicks = accepted_clicks(classified, RECORD_ID, extra=("timestamp",))
@@ -292,3 +304,20 @@ def unique_visitor_counts(spark: SparkSession, folder: str) -> DataFrame:
     messages = recorded_topics(spark, folder, LOG_TOPICS)
     run_to_end(start_visitor_stream(spark, messages, log, f"{root}/checkpoint", trigger={"availableNow": True}))
     return unique_visitors(log)
+
+
+def import_legacy_counters(spark: SparkSession, folder: str, root: str | None = None, writer_id: str = "legacy-import", batch_id: int = 0) -> DataFrame:
+    """Move the counts among the stored cells into a counter store (new, unless ``root`` names one); returns what was imported."""
+    counts = store.CounterStore(spark, root or run_folder(spark, "counters"))
+    return jobs.import_legacy_counters(spark, table(spark, folder, "cell_snapshot"), counts, writer_id, batch_id)
+
+
+def counter_recount_repair(spark: SparkSession, folder: str, root: str | None = None, writer_id: str = "repair", batch_id: int = 0) -> DataFrame:
+    """Load the increments of all writers, recount all logs, and correct the totals that differ.
+
+    ``root`` names a store that holds the increments already.
+    """
+    counts = store.CounterStore(spark, root) if root else _loaded_store(spark, folder, *store.COUNTERS)
+    columns = ("day", "category_id", "referrer")
+    clicks = topic_clicks(spark, folder).select(*columns).unionByName(archive_clicks(spark, folder).select(*columns))
+    return jobs.repair_counters(spark, clicks, counts, writer_id, batch_id)

@@ -202,6 +202,56 @@ FROM newest WHERE attempt = newest GROUP BY ALL"""
 
 STREAM_REJECTS_SQL = f"SELECT * FROM ({REJECTED_LINES_SQL}) WHERE topic IN ('weblogs', 'weblogs-edge')"
 
+LEGACY_COUNTS_SQL = """WITH cells AS (
+    SELECT *, table_name = 'channel_counter' AS by_channel,
+        CASE WHEN table_name = 'channel_counter' THEN '([0-9]{8})_(.+)_([+-]?[0-9]+)' ELSE '([0-9]{8})()_?([+-]?[0-9]+)' END AS form
+    FROM cell_snapshot WHERE family = 'info' AND qualifier = 'click_count' AND table_name IN ('category_counter', 'channel_counter')),
+keys AS (
+    SELECT by_channel, CASE WHEN by_channel THEN regexp_extract(row_key, '^([0-9]{8})_(.+)_([+-]?[0-9]+)$', ['day', 'channel', 'id'], 's')
+        ELSE regexp_extract(row_key, '^([0-9]{8})()_?([+-]?[0-9]+)$', ['day', 'channel', 'id'], 's') END AS k, value
+    FROM cells WHERE regexp_full_match(row_key, form, 's') AND regexp_full_match(value, '[+-]?[0-9]+'))
+SELECT CASE WHEN by_channel THEN 'channel' ELSE 'category' END AS counter, k.day AS day, CASE WHEN by_channel THEN k.channel END AS channel,
+    try_cast(k.id AS INTEGER) AS category_id, sum(try_cast(value AS BIGINT))::BIGINT AS click_count
+FROM keys WHERE try_cast(k.id AS INTEGER) IS NOT NULL AND try_cast(value AS BIGINT) IS NOT NULL GROUP BY ALL"""
+
+_ALL_CLICKS = f"""WITH {_parsed(_TOPIC_SOURCE, _TOPIC_IDS, "t_")},{_parsed(_ARCHIVE_SOURCE, "file_name, line_no", "a_")},
+clicks AS (SELECT day, category_id, channel FROM t_clicks UNION ALL SELECT day, category_id, channel FROM a_clicks)"""
+
+COUNTER_REPAIR_SQL = f"""{_ALL_CLICKS},
+sums AS (
+    SELECT counter, day, channel, category_id, sum(stored)::BIGINT AS stored, sum(recounted)::BIGINT AS recounted FROM (
+        SELECT counter, day, channel, category_id, 0 AS stored, click_count AS recounted FROM ({_BOTH_COUNTERS})
+        UNION ALL SELECT 'category', day, NULL, category_id, click_count, 0 FROM ({ACCUMULATED_CATEGORY})
+        UNION ALL SELECT 'channel', day, channel, category_id, click_count, 0 FROM ({ACCUMULATED_CHANNEL})) GROUP BY ALL)
+SELECT *, recounted - stored AS correction FROM sums WHERE recounted <> stored"""
+
+_SESSION_CLICKS = f"""{TOPIC_LINES},
+timed AS (SELECT *, strptime(event_time, '%Y-%m-%d %H:%M:%S') AS t FROM clicks WHERE category_id <> 0),
+lagged AS (SELECT *, lag(t) OVER (PARTITION BY ip ORDER BY t) AS before FROM timed),
+numbered AS (SELECT *, sum(CASE WHEN before IS NULL OR date_diff('second', before, t) > 1800 THEN 1 ELSE 0 END)
+    OVER (PARTITION BY ip ORDER BY t) AS session FROM lagged)"""
+
+SESSIONS_SQL = f"""{_SESSION_CLICKS}
+SELECT ip, min(event_time) AS session_start, max(event_time) AS session_end, count(*)::BIGINT AS clicks,
+    count(DISTINCT category_id)::BIGINT AS categories, count(*) FILTER (channel <> '')::BIGINT AS referred_clicks
+FROM numbered GROUP BY ip, session"""
+
+CHANNEL_CREDIT_SQL = f"""{_SESSION_CLICKS},
+brought AS (SELECT ip, session, t, min(channel) AS channel FROM numbered WHERE channel <> '' GROUP BY ALL),
+credited AS (
+    SELECT n.day, n.category_id, coalesce(n.channel, '') <> '' AS referred,
+        CASE WHEN n.channel <> '' THEN n.channel ELSE coalesce(b.channel, '') END AS channel
+    FROM numbered n ASOF LEFT JOIN brought b ON n.ip = b.ip AND n.session = b.session AND n.t >= b.t)
+SELECT day, channel, category_id, count(*) FILTER (referred)::BIGINT AS referred_clicks,
+    count(*) FILTER (NOT referred)::BIGINT AS credited_clicks, count(*)::BIGINT AS click_count
+FROM credited GROUP BY day, channel, category_id"""
+
+COPIED_FILES_SQL = f"""{ARCHIVE_LINES},
+files AS (SELECT file_name, list((line_no, line) ORDER BY line_no) AS content, count(*)::BIGINT AS lines,
+    count(*) FILTER (reason IS NULL AND cat_v <> 0)::BIGINT AS repeated_clicks FROM parsed GROUP BY file_name),
+firsts AS (SELECT *, min(file_name) OVER (PARTITION BY content) AS original FROM files)
+SELECT file_name, original, lines, repeated_clicks FROM firsts WHERE file_name <> original"""
+
 REFERENCE_SQL: dict[str, str] = {
     "decode_record_payload": DECODED_PAYLOAD_SQL,
     "structure_access_log": TYPED_CLICKS_SQL,
@@ -233,4 +283,10 @@ REFERENCE_SQL: dict[str, str] = {
     "subscribe_log_topics": SUBSCRIBED_WEBLOGS_SQL,
     "counter_snapshot_reads": SNAPSHOT_READS_SQL,
     "click_stream_rejects": STREAM_REJECTS_SQL,
+    "import_legacy_counters": LEGACY_COUNTS_SQL,
+    "counter_recount_repair": COUNTER_REPAIR_SQL,
+    "visitor_sessions": SESSIONS_SQL,
+    "visitor_session_stream": SESSIONS_SQL,
+    "session_channel_credit": CHANNEL_CREDIT_SQL,
+    "copied_log_files": COPIED_FILES_SQL,
 }

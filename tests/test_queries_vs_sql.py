@@ -38,6 +38,12 @@ QUERIES = {
     "subscribe_log_topics": Q.subscribe_log_topics_query,
     "counter_snapshot_reads": Q.counter_snapshot_reads,
     "click_stream_rejects": Q.click_stream_rejects,
+    "import_legacy_counters": Q.import_legacy_counters,
+    "counter_recount_repair": Q.counter_recount_repair,
+    "visitor_sessions": Q.visitor_sessions,
+    "visitor_session_stream": Q.visitor_session_stream,
+    "session_channel_credit": Q.session_channel_credit,
+    "copied_log_files": Q.copied_log_files,
 }
 
 
