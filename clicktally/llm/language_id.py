@@ -166,8 +166,16 @@ def train_on(labelled: DataFrame, texts: int = SAMPLED_TEXTS, chars: int = SAMPL
     rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(1))) + 1
     rows = rows.select("lang", draw.alias("draw"), F.substr("text", start.cast("int"), F.lit(chars)).alias("text"))
+    # Each language's rows are thinned out to a few more than wanted before any are ranked, so that a language
+    # with very many rows is no task of its own. The draw is even, so too few are left less than once in a billion.
+    counts = {row.lang: row["count"] for row in rows.groupBy("lang").count().collect()}
+    if not counts:
+        return train([], [])
+    spare = texts + 7 * texts**0.5 + 30
+    limits = {lang: min((1 << 63) - 1, int(spare / n * (1 << 64)) - (1 << 63)) for lang, n in counts.items()}
+    near = rows.filter(F.col("draw") <= F.create_map(*(F.lit(v) for pair in limits.items() for v in pair))[F.col("lang")])
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = rows.withColumn("rank", rank).filter(F.col("rank") <= texts).orderBy("lang", "rank").collect()
+    sample = near.withColumn("rank", rank).filter(F.col("rank") <= texts).orderBy("lang", "rank").collect()
     return train([row.text for row in sample], [row.lang for row in sample])
 
 

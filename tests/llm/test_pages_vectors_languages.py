@@ -68,3 +68,14 @@ def test_documents_stay_if_no_language_is_known(odd_documents, odd_texts):
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     kept = in_known_languages(unlabelled, train_on(unlabelled)).collect()
     assert {row.doc_id for row in kept} == {i for i, text in odd_texts.items() if any(c.isalpha() for c in text or "")}
+
+
+def test_samples_of_large_languages_are_the_smallest_draws(spark, monkeypatch):
+    from clicktally.llm import language_id
+
+    docs = spark.range(20_000).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 100 = 0, 'fr', 'en') lang")
+    monkeypatch.setattr(language_id, "train", lambda texts, languages: sorted(zip(languages, texts, strict=True)))
+    draws = docs.selectExpr("lang", "text", "xxhash64(doc_id) draw").collect()
+    want = [(lang, row.text) for lang in ("en", "fr") for row in sorted((r for r in draws if r.lang == lang), key=lambda r: r.draw)[:50]]
+    assert language_id.train_on(docs, texts=50) == sorted(want)
+    assert language_id.train_on(docs.limit(0)) == []
