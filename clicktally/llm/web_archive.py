@@ -31,6 +31,8 @@ from clicktally.session import run_folder
 
 BLOCK_CAPTURES = 1000
 FILE_BYTES = 1 << 30
+#: Bytes of records that a task reads back.
+TASK_BYTES = 16 << 20
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -158,6 +160,7 @@ class CaptureIndex:
     """The first capture and the directory of each index file, in order. There is one entry per file, whatever the files hold."""
 
     files: tuple[tuple[str, int, str, int, int], ...]
+    record_bytes: int
 
     @staticmethod
     @lru_cache(maxsize=16)
@@ -211,13 +214,15 @@ def build_index(captures: DataFrame, folder: str, block_captures: int = BLOCK_CA
     order = ["url_key", "page_id"]
     ranges = captures.repartitionByRange(*order).sortWithinPartitions(*order)
     files = stored(ranges.mapInArrow(write, CAPTURES), "index-files")
-    return CaptureIndex(tuple(map(tuple, files.orderBy(*order).collect())))
+    return CaptureIndex(tuple(map(tuple, files.orderBy(*order).collect())), captures.agg(F.sum("size")).first()[0] or 0)
 
 
 def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
     """The records of the captures in ``wanted`` (``url``, ``page_id``), found through the index; those it lacks are left out.
 
-    Requests are sorted like the index, so a task reads each block once.
+    Requests are sorted like the index, so a task reads each block once. They
+    are small beside the records that they stand for, so the size of the
+    archive sets the number of tasks.
     """
     shared = SparkSession.getActiveSession().sparkContext.broadcast(index)
     key = F.pandas_udf(lambda urls: urls.map(url_key), "string")
@@ -231,7 +236,8 @@ def read_captures(wanted: DataFrame, index: CaptureIndex) -> DataFrame:
 
     order = ["url_key", "page_id"]
     requests = wanted.select(key(F.coalesce("url", F.lit(""))).alias("url_key"), F.col("page_id").cast("long"))
-    return requests.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(read, RECORDS)
+    tasks = 1 + index.record_bytes // TASK_BYTES
+    return requests.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(read, RECORDS)
 
 
 def archive_report(pages: DataFrame, revisit_bytes: int = 0) -> DataFrame:
