@@ -6,11 +6,13 @@ import base64
 import json
 import os
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
-CACHED_WORDS = 500_000
+#: Lengths that a worker remembers besides the frequent ones, and the longest pre-token that is worth it.
+CACHED_LENGTHS, CACHED_CHARS = 1 << 18, 64
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -19,68 +21,65 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-class _Codes(dict):
-    """Numbers words in order of first sight, and remembers the new ones."""
+class _Lengths(dict):
+    """Token lengths of pre-tokens: a fixed table of frequent ones, and a cache of those met since."""
 
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
+    def __init__(self, frequent: Iterable[tuple[str, int]], encode: Callable[[str], list[int]]):
+        super().__init__(frequent)
+        self.encoded = lambda word: len(encode(word))
+        self.cached = lru_cache(CACHED_LENGTHS)(self.encoded)
 
     def __missing__(self, word: str) -> int:
-        self[word] = code = len(self)
-        self.new.append(word)
-        return code
+        return self.cached(word) if len(word) <= CACHED_CHARS else self.encoded(word)
 
 
 class TokenCounter:
-    """Counts tokens for a byte-level vocabulary, where a word carries the space before it.
+    """Counts tokens for a byte-level vocabulary by adding up the lengths of a text's pre-tokens.
 
-    Token counts of words are kept in two tiers: ``frequent`` ones always stay,
-    others until the table is full. ``ranks`` is the vocabulary of
-    ``tokenizer_json`` as ranks of byte strings; it encodes new words faster.
+    ``frequent`` holds pre-tokens whose lengths are known. ``ranks`` is the
+    vocabulary of ``tokenizer_json`` as ranks of byte strings; it encodes the
+    others faster.
     """
 
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-    #: White space beside a space ties words together; so do special tokens, and separators that only Python takes for white space.
-    TIED = re.compile(" \\s|\\s | \\Z|<\\||[\x1c-\x1f]")
-    FIRST = "\ufffe"
 
-    def __init__(self, tokenizer_json: str, ranks: str, frequent: tuple[str, ...] = (), cached_words: int = CACHED_WORDS):
+    def __init__(self, tokenizer_json: str, ranks: str, frequent: tuple[tuple[str, int], ...] = ()):
+        import regex
         import tiktoken
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_pattern = regex.compile(self.SPLIT).findall
         pairs = (line.split() for line in ranks.splitlines())
-        self.encode = tiktoken.Encoding("words", pat_str=self.SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}).encode_ordinary
-        self.frequent, self.cached_words = frequent, cached_words
-        self._restart()
-
-    def _restart(self) -> None:
-        self.codes, self.lengths = _Codes(), np.zeros(1 << 16, np.int64)
-        for word in self.frequent:
-            self.codes[word]
-        self._learn()
-
-    def _learn(self) -> None:
-        new, self.codes.new = self.codes.new, []
-        if len(self.codes) > len(self.lengths):
-            self.lengths = np.concatenate([self.lengths, np.zeros(len(self.codes), np.int64)])
-        lengths = (len(self.encode(w[1:] if w[:1] == self.FIRST else " " + w)) for w in new)
-        self.lengths[len(self.codes) - len(new) : len(self.codes)] = np.fromiter(lengths, np.int64, len(new))
+        whole = tiktoken.Encoding("pre-tokens", pat_str=r"[\s\S]+", mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
+        self.lengths = _Lengths(frequent, whole.encode_ordinary)
+        self.compared: set[str] = set()
+        self.disputed: set[str] = set()
+
+    def _by_tokenizer(self, text: str) -> list[str]:
+        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _agreed(self, text: str) -> bool:
+        """Whether the pattern and the tokenizer class all characters alike. They may know different versions of Unicode."""
+        characters = set(text)
+        for c in characters - self.compared:
+            probe = f"a{c}1{c}!"  # splits differently for letters, digits, white space and others
+            if self.by_pattern(probe) != self._by_tokenizer(probe):
+                self.disputed.add(c)
+        self.compared |= characters
+        return self.disputed.isdisjoint(characters)
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text, as the tokenizer splits it."""
+        return self.by_pattern(text) if text.isascii() or self._agreed(text) else self._by_tokenizer(text)
 
     def count(self, text: str) -> int:
-        """Tokens of a text, as the tokenizer gives them."""
-        if self.TIED.search(text) or self.FIRST in text:
+        """Tokens of a text, as the tokenizer gives them. Texts with special tokens in them are left to it."""
+        if any(token in text for token in self.special):
             return len(self.tokenizer.encode(text, add_special_tokens=False))
-        if len(self.codes) > self.cached_words + len(self.frequent):
-            self._restart()
-        words = text.split(" ")
-        words[0] = self.FIRST + words[0]
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        if self.codes.new:
-            self._learn()
-        return int(self.lengths[codes].sum())
+        return sum(map(self.lengths.__getitem__, self.split(text)))
 
 
 class LowerCaseEncoder:

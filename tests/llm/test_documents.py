@@ -1,9 +1,11 @@
 """Operators on documents against plain Python, on odd rows and on empty tables."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -19,6 +21,7 @@ from clicktally.llm.packing import pack_documents, packed_pieces
 from clicktally.llm.repeated_text import repeated_text_report
 from clicktally.llm.suffix_order import suffix_order
 from clicktally.llm.token_counts import frequent_words, token_counts
+from clicktally.llm.vocabulary import vocabulary_file
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -168,12 +171,29 @@ def test_token_counts_equal_the_tokenizer(odd_documents, odd_texts):
         assert tuple(row) == (doc_id, len(text.encode()), count, count > 512)
 
 
+def test_token_counts_of_odd_spacing_and_rare_letters(spark):
+    """Indented and double-spaced text, letters of every version of Unicode, and long words, against the tokenizer."""
+    rng = random.Random(3)
+    code = "def f(x):\n    if x:\n\n\t\treturn  x   # 12  's  \n"
+    texts = [code * 50, "two  spaces .  After   each  stop.  ", "\u00a0a\u2003 b\u3000\u3000c \x1c\x85d", "x" * 5000 + " 9" * 40, " <|endoftext|>  it's"]
+    texts += ["".join(chr(c) for c in range(start, start + 997) if not 0xD800 <= c < 0xE000) for start in range(0, 0x32000, 997)]
+    texts += ["".join(rng.choices(" \n\t'aB1é½.s\u088f\U00016d40", k=60)) for _ in range(500)]
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    found = by_id(token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [found[i].n_tokens for i in range(len(texts))] == [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
 def test_frequent_words_come_from_all_documents(spark, monkeypatch):
-    texts = [f"- common only{i} twice{i // 2}" for i in range(3000)] + [None, "", "alone", "- late late late"]
+    letters = string.ascii_lowercase
+    names = ["".join(p) for p in itertools.product(letters, letters, letters)]
+    texts = [f"- common z{names[i]} y{names[i // 2]}" for i in range(3000)] + [None, "", "alone", "- late late late"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
-    assert frequent_words(docs, words=2) == ("common", "late")
+    files = tuple(vocabulary_file("byte_bpe_50k" + end) for end in (".json", ".tiktoken"))
+    assert frequent_words(docs, files, words=3) == ("-", " common", " late")
     monkeypatch.setattr("clicktally.llm.token_counts.COUNTED_WORDS", 100)
-    assert frequent_words(docs, words=1) == ("common",)
+    assert frequent_words(docs, files, words=2) == ("-", " common")
+    split = frequent_words(docs.union(docs).repartition(4), files, words=2)
+    assert split == ("-", " common")
 
 
 def test_packing_holds_every_token_once(odd_documents, odd_texts):
