@@ -5,8 +5,9 @@ query they bound from below how far each vector lies, and so from above what
 its score can be. Candidates are scored in order of their bounds until no bound
 reaches the worst score that is kept.
 
-Vectors and queries are packed into blocks, and every pair of blocks is a task
-of its own size, so neither side has to fit on one machine.
+Vectors and queries are packed into blocks. Queries travel to every block of
+vectors; a block of vectors is copied only once for each large group of query
+blocks, which bounds both what is moved and the work of a task.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from clicktally.llm.storage import stored
 
 BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
+#: Query blocks that one task compares with a block of vectors.
+GROUPED_BLOCKS = 64
 PIVOTS = 32
 FIRST_CHUNK = 64
 
@@ -108,11 +111,11 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, pivots: in
     data, data_blocks = _pack(vectors, BLOCK_VECTORS, points)
     asked, query_blocks = _pack(vectors.filter(is_query), BLOCK_QUERIES, points)
 
-    # Packed blocks are few and of one size; each meets each block of the other side once.
-    data = data.withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-    asked = asked.select(F.col("block").alias("query_block"), "width", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")))
+    groups = -(-query_blocks // GROUPED_BLOCKS)
+    data = data.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    asked = asked.select(F.floor(F.col("block") / GROUPED_BLOCKS).cast("int").alias("group"), "width", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")))
     asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(data_blocks - 1))))
-    pairs = data.join(asked.hint("merge"), ["block", "query_block", "width"]).drop("block", "query_block")
+    pairs = asked.join(data.hint("merge"), ["block", "group", "width"]).drop("block", "group")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,6 +5,7 @@ import hashlib
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from clicktally.llm.language_id import UNKNOWN, identify_languages, in_known_languages, language_report, train, train_on
@@ -32,7 +33,10 @@ def test_url_keys_put_a_site_and_its_subdomains_together():
     assert url_key(None) == ")/" and url_key("http://[::1") == "[:" + ":1)/"
 
 
-def test_nearest_vectors_are_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block_vectors, block_queries, grouped", [(8192, 2048, 64), (90, 2, 2)])
+def test_nearest_vectors_are_those_of_all_pairs(spark, monkeypatch, block_vectors, block_queries, grouped):
+    for name, size in (("BLOCK_VECTORS", block_vectors), ("BLOCK_QUERIES", block_queries), ("GROUPED_BLOCKS", grouped)):
+        monkeypatch.setattr(f"clicktally.llm.vector_search.{name}", size)
     rng = np.random.default_rng(1)
     vectors = [(i, rng.integers(-3, 4, 8).astype(float).tolist()) for i in range(300)]
     vectors += [(300, None), (301, [None, 1.0]), (302, [float("nan")] * 8), (303, [float("inf")] * 8), (304, []), (350, [1.0, 2.0]), (351, [1.0, 1.0])]
