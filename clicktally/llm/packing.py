@@ -31,6 +31,8 @@ from clicktally.llm.vocabulary import LowerCaseEncoder, shared_table, vocabulary
 WINDOW = 4096
 END_OF_DOCUMENT = 2
 SHARD_TOKENS = 1 << 20
+#: Beyond so many shards, a partition holds several.
+MOST_PARTITIONS = 50_000
 #: BM25's usual saturation of repeated terms and weight of document length.
 K1, B = 1.2, 0.75
 #: Token ids have 16 bits. Documents with the same leading term are told apart by so many groups of second terms.
@@ -277,7 +279,9 @@ def pack_documents(docs: DataFrame, vocabulary: str = "word_bpe_49k.json", folde
             packer.finish()
             yield packer.take_rows()
 
-    dealt = encoded.mapInArrow(deal, "shard int, doc_id long, ids binary").repartitionById(shards, "shard")
+    together = -(-shards // MOST_PARTITIONS)
+    dealt = encoded.mapInArrow(deal, "shard int, doc_id long, ids binary")
+    dealt = dealt.repartitionById(-(-shards // together), F.floor(F.col("shard") / together).cast("int"))
     return dealt.sortWithinPartitions("shard", "doc_id", "ids").mapInArrow(pack, PIECES)
 
 
