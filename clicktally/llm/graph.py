@@ -20,7 +20,7 @@ class Comparison(Protocol):
         """Which of ``others`` are linked with ``one``, and their distances."""
 
 
-LINKS = "group long, part int, doc_id long, root long, distance double"
+LINKS = "group long, part int, doc_id long, weight double, root long, distance double"
 
 
 def _connect(ids: np.ndarray, comparison: Comparison) -> tuple[np.ndarray, np.ndarray]:
@@ -47,11 +47,11 @@ def _link(kind: Callable[[pa.Table], Comparison]) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def connect(table: pa.Table) -> pa.RecordBatch:
-            columns = [table[c].to_numpy() for c in ("group", "part", "doc_id")]
+            columns = [table[c].to_numpy() for c in ("group", "part", "doc_id", "weight")]
             edges = np.flatnonzero((columns[0][1:] != columns[0][:-1]) | (columns[1][1:] != columns[1][:-1])) + 1
             found = [_connect(columns[2][a:b], kind(table.slice(a, b - a))) for a, b in zip([0, *edges], [*edges, len(table)], strict=True)]
             results = [pa.array(np.concatenate(x)) for x in zip(*found, strict=True)]
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns), *results], names=["group", "part", "doc_id", "root", "distance"])
+            return pa.RecordBatch.from_arrays([*map(pa.array, columns), *results], names=["group", "part", "doc_id", "weight", "root", "distance"])
 
         waiting = None  # the last group may go on in the next batch
         for batch in batches:
@@ -78,15 +78,17 @@ def _run(rows: DataFrame, kind: Callable[[pa.Table], Comparison]) -> DataFrame:
 def link_within_groups(members: DataFrame, kind: Callable[[pa.Table], Comparison], radius: float, limit: int) -> DataFrame:
     """Links (``doc_id``, ``root``) that connect all documents linked within a group.
 
-    ``members`` has ``group``, ``doc_id`` and what ``kind`` compares. Documents
-    are linked up to the distance ``radius``. No task compares more than about
-    ``limit`` documents: a larger group is split, and every part gets the
+    ``members`` has ``group``, ``doc_id``, what ``kind`` compares, and ``weight``,
+    the number of ordinary documents whose memory a document takes. Documents
+    are linked up to the distance ``radius``. No task compares documents of more
+    than about ``limit`` in weight: a larger group is split, and every part gets the
     group's first document besides. Documents that remain apart from it are
     then compared with the rest of their group, again in parts. By the triangle
     inequality this leaves out, without losing a link, the documents that lie
     closer to the first one than any of the others by more than ``radius``.
     """
-    groups = members.groupBy("group").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).filter("size > 1")
+    groups = members.groupBy("group").agg(F.count("*").alias("members"), F.sum("weight").alias("size"), F.min("doc_id").alias("leader")).filter("members > 1")
+    groups = groups.select("group", "leader", F.least("size", F.col("members") * limit).alias("size"))  # no more parts than members
     sized = members.join(groups, "group").withColumn("parts", F.ceil(F.col("size") / limit).cast("int"))
     own_part = F.array(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
     parts = F.when((F.col("doc_id") == F.col("leader")) & (F.col("parts") > 1), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own_part)
@@ -99,11 +101,11 @@ def link_within_groups(members: DataFrame, kind: Callable[[pa.Table], Comparison
     placed = links.join(split, "group").withColumn("apart", F.col("root") != F.col("leader"))
     nearest = placed.filter("apart").groupBy("group").agg(F.min("distance").alias("nearest"))
     open_rows = placed.join(nearest, "group").filter(F.col("apart") | (F.col("distance") >= F.col("nearest") - radius - 1e-9))
-    open_rows = stored(open_rows.select("group", "doc_id").distinct(), "open-members")
-    cells = open_rows.groupBy("group").agg(F.ceil(2 * F.count("*") / limit).cast("int").alias("cells"))
+    open_rows = stored(open_rows.groupBy("group", "doc_id").agg(F.max("weight").alias("weight")), "open-members")
+    cells = open_rows.groupBy("group").agg(F.ceil(F.least(2 * F.sum("weight") / limit, F.count("*"))).cast("int").alias("cells"))
     cell = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("cells") - 1), lambda other: F.least(cell, other) * F.col("cells") + F.greatest(cell, other))
-    rows = members.join(open_rows, ["group", "doc_id"]).join(cells, "group").withColumn("part", F.explode(pairs)).drop("cells")
+    rows = members.join(open_rows.drop("weight"), ["group", "doc_id"]).join(cells, "group").withColumn("part", F.explode(pairs)).drop("cells")
     return result.unionByName(_run(rows, kind).filter("doc_id != root").select("doc_id", "root"))
 
 

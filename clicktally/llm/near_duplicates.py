@@ -28,7 +28,8 @@ SAMPLES, BAND_SAMPLES = 128, 4
 SKETCH_BITS = 512
 #: Candidates go on if their sketches allow a similarity that is lower than asked for by this much, over five standard errors.
 MARGIN = 0.2
-GROUP_LIMIT = 2048
+#: A task compares about so many documents at a time, fewer if they have more bytes than this on average.
+GROUP_LIMIT, ORDINARY_BYTES = 2048, 1 << 14
 FACTORS = np.random.default_rng(7).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 SIGNATURES = "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>"
@@ -143,12 +144,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, group_limit
     alone = signatures.join(first.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     buckets = alone.select(F.explode("bands").alias("group"), "doc_id")
     shared = buckets.groupBy("group").agg(F.count("*").alias("size")).filter("size > 1").select("group")
-    candidates = stored(buckets.join(shared, "group"), "candidates").join(signatures.select("doc_id", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    candidates = stored(buckets.join(shared, "group"), "candidates").join(signatures.select("doc_id", "sketch", F.lit(1.0).alias("weight")).dropDuplicates(["doc_id"]), "doc_id")
 
     most = most_differing_bits(max(0.0, similarity - MARGIN))
     groups = components(link_within_groups(candidates, _comparing(Sketches, most), most, group_limit))
     members = groups.select("doc_id", F.col("component").alias("group")).unionByName(groups.select(F.col("component").alias("doc_id"), F.col("component").alias("group")).distinct())
-    members = texts.join(members.hint("shuffle_hash"), "doc_id")
+    members = texts.join(members.hint("shuffle_hash"), "doc_id").withColumn("weight", F.greatest(F.lit(1.0), F.octet_length("text") / ORDINARY_BYTES))
     confirmed = components(link_within_groups(members, _comparing(ShingleSets, percent), 1 - similarity, group_limit))
 
     named = first.join(confirmed.withColumnRenamed("doc_id", "first_id"), "first_id", "left")

@@ -94,8 +94,9 @@ def test_mixed_texts_have_the_words_taken(odd_documents):
     assert words == Counter({i: row.taken for i, row in by_id(words_taken(odd_documents, block_words=16)).items() if row.taken})
 
 
-@pytest.mark.parametrize("group_limit", [2048, 2])
-def test_near_duplicates_are_those_of_all_pairs(odd_documents, odd_texts, group_limit):
+@pytest.mark.parametrize("group_limit, ordinary_bytes", [(2048, 1 << 14), (2, 1 << 14), (8, 300)])
+def test_near_duplicates_are_those_of_all_pairs(odd_documents, odd_texts, monkeypatch, group_limit, ordinary_bytes):
+    monkeypatch.setattr("clicktally.llm.near_duplicates.ORDINARY_BYTES", ordinary_bytes)
     sets = {}
     for doc_id, text in odd_texts.items():
         words = re.findall(WORD, fold(text or ""))
@@ -216,7 +217,7 @@ def test_packing_holds_every_token_once(odd_documents, odd_texts):
         assert sum(n for _, n in places).bit_count() == 1 and sum(n for _, n in places) <= 4096
 
 
-def test_related_documents_meet_wherever_they_are_stored(spark):
+def test_related_documents_meet_wherever_they_are_stored(spark, monkeypatch):
     rng = random.Random(3)
     subjects = ["river", "engine", "violin", "planet", "butter", "castle", "doctor", "winter", "camera", "forest", "bridge", "silver", "market", "school", "island", "window"]
     # Made-up texts: common words, and one word for each subject. Documents of a subject are stored far apart.
@@ -228,7 +229,9 @@ def test_related_documents_meet_wherever_they_are_stored(spark):
     for row in found:
         held[row.sequence_id].add(row.doc_id % 16)
     assert sum(len(found_subjects) == 1 for found_subjects in held.values()) > 0.8 * len(held)
-    assert sorted(found) == sorted(pack_documents(docs.orderBy(F.desc("doc_id")).repartition(3), **settings).collect())
+    monkeypatch.setattr("clicktally.llm.packing.MOST_PARTITIONS", 3)
+    again = pack_documents(docs.orderBy(F.desc("doc_id")).repartition(3), **settings)
+    assert again.rdd.getNumPartitions() <= 3 and sorted(found) == sorted(again.collect())
 
 
 def test_filters_keep_columns_and_clean_documents(odd_documents, odd_texts):
