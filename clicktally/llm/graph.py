@@ -7,7 +7,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicktally.llm.storage import stored
@@ -20,6 +20,9 @@ class Comparison(Protocol):
         """Which of ``others`` are linked with ``one``, and their distances."""
 
 
+#: The links of a document are dealt to so many join keys, as most of a large component link to its first.
+LINK_PARTS = 32
+
 LINKS = "group long, part int, doc_id long, weight double, root long, distance double"
 
 
@@ -109,6 +112,17 @@ def link_within_groups(members: DataFrame, kind: Callable[[pa.Table], Comparison
     return result.unionByName(_run(rows, kind).filter("doc_id != root").select("doc_id", "root"))
 
 
+def _link_part(neighbour: str) -> Column:
+    return F.pmod(F.xxhash64(neighbour), F.lit(LINK_PARTS)).cast("int")
+
+
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of each document ``u``, in one row for each part that the document's links fall into."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"), F.bit_or(F.call_function("shiftleft", F.lit(1), _link_part("v"))).alias("parts"))
+    parts = F.filter(F.sequence(F.lit(0), F.lit(LINK_PARTS - 1)), lambda part: F.getbit("parts", part) == 1)
+    return least.select("u", "m", F.explode(parts).alias("part"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest document that each linked document is connected to: ``doc_id``, ``component``.
 
@@ -123,10 +137,10 @@ def components(links: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("u").alias("doc_id"), F.col("v").alias("component"))
         before = state
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        joined = larger.join(least, "u")
-        smaller = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").unionByName(least.withColumnRenamed("m", "v"))
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).withColumn("part", _link_part("v"))
+        least = _least_neighbours(both).withColumn("m", F.least("u", "m"))
+        larger = both.filter("v > u").join(least, ["u", "part"]).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = _least_neighbours(larger)
+        joined = larger.withColumn("part", _link_part("v")).join(least, ["u", "part"])
+        smaller = joined.select(F.col("v").alias("u"), F.col("m").alias("v")).filter("u != v").unionByName(least.select("u", F.col("m").alias("v")))
         edges = stored(smaller.distinct(), "edges")
